@@ -134,8 +134,8 @@ class CardRules:
 
 
 CARD_SCHEMA = (
-    "page_id bigint, selector int, card_no int, has_title boolean, headline string, "
-    "date string, url string"
+    "page_id bigint, fetched_at timestamp_ntz, selector int, card_no int, has_title boolean, "
+    "headline string, date string, url string"
 )
 
 
@@ -165,22 +165,26 @@ def extract_cards(html: str, rules: CardRules) -> tuple[int | None, list[tuple]]
 
 
 def cards_mapper(rules: CardRules = CardRules()):
-    """A ``mapInPandas`` function: pages (page_id, html) to one row per card.
+    """A ``mapInPandas`` function: pages (page_id, fetched_at, html) to one row per card.
 
     A page where no card selector matches yields one row with NULL ``selector`` and ``card_no``,
-    so page-level counts survive the flattening.
+    so page-level counts survive the flattening. The fetch time is carried through, so no join
+    back to the pages is needed (which also keeps the function usable on a stream).
     """
+    cols = ["page_id", "fetched_at", "selector", "card_no", "has_title", "headline", "date", "url"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for page_id, html in zip(pdf["page_id"], pdf["html"]):
+            for page_id, fetched_at, html in zip(pdf["page_id"], pdf["fetched_at"], pdf["html"]):
                 sel, cards = extract_cards(html or "", rules)
                 if sel is None:
-                    rows.append((page_id, None, None, None, None, None, None))
+                    rows.append((page_id, fetched_at, None, None, None, None, None, None))
                 for c in cards:
-                    rows.append((page_id, sel, *c))
-            out = pd.DataFrame(rows, columns=["page_id", "selector", "card_no", "has_title", "headline", "date", "url"])
+                    rows.append((page_id, fetched_at, sel, *c))
+            out = pd.DataFrame(rows, columns=cols)
+            if out.empty:
+                out = pdf.iloc[0:0][["page_id", "fetched_at"]].reindex(columns=cols)
             yield out.astype({"page_id": "int64", "selector": "Int32", "card_no": "Int32", "has_title": "boolean"})
 
     return run

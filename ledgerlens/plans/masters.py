@@ -16,6 +16,7 @@ from ledgerlens.functions.dates import financial_year, parse_month_label, parse_
 from ledgerlens.functions.numeric import round_exact, round_half_even, safe_pct_change
 from ledgerlens.functions.text import parse_number, strip_ws
 from ledgerlens.operators.series import calendar_growth, keep_first, with_positional_growth
+from ledgerlens.sources import landing
 from ledgerlens.sources.landing import MONTHLY_PATTERNS, PANEL_PATTERNS, in_family
 from ledgerlens.sources.tables import Tables
 
@@ -51,6 +52,12 @@ def integral_int(c: Column) -> Column:
 # ---------------------------------------------------------------- monthly series
 
 
+def landed_file_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed files of each workbook family with the rank and priority that pick a month's copy."""
+    t = Tables(spark, tables_dir)
+    return landing.landed_file_selection(t.landed_files, t.workbook_cells)
+
+
 def monthly_grid(cells: DataFrame, dedup: bool = True) -> DataFrame:
     """Data rows of the monthly-series workbooks: first sheet, below the header row.
 

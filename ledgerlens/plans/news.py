@@ -51,7 +51,9 @@ def fraud_classifier(keywords: DataFrame, default: str = NOT_FRAUD):
 
 def page_cards(news_pages: DataFrame, rules: CardRules = CardRules()) -> DataFrame:
     """One row per card of every fetched page (NULL card for a page where no selector matches)."""
-    ok = news_pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull()).select("page_id", "html")
+    ok = news_pages.filter((F.col("http_status") == 200) & F.col("html").isNotNull()).select(
+        "page_id", "fetched_at", "html"
+    )
     return ok.mapInPandas(cards_mapper(rules), CARD_SCHEMA)
 
 
@@ -61,8 +63,7 @@ ARTICLE_COLUMNS = ["page_id", "card_no", "headline", "date", "url", "fraud_type"
 def build_headline_scrape(news_pages: DataFrame, keywords: DataFrame, rules: CardRules = CardRules()) -> DataFrame:
     classify = fraud_classifier(keywords)
     cards = page_cards(news_pages, rules).filter(F.col("has_title"))
-    fetched = news_pages.select("page_id", F.col("fetched_at").alias("scraped_at"))
-    return cards.join(fetched, "page_id").select(
+    return cards.withColumnRenamed("fetched_at", "scraped_at").select(
         "page_id",
         F.col("card_no").cast("int").alias("card_no"),
         "headline",
