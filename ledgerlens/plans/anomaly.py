@@ -17,6 +17,7 @@ from ledgerlens.functions.numeric import round_half_even, safe_pct_change
 from ledgerlens.operators.isolation_forest import isolation_forest_by_key, pooled_isolation_forest
 from ledgerlens.plans import analytics
 from ledgerlens.plans.analytics import NO_KNOWN_CAUSE
+from ledgerlens.plans.masters import exact_mean
 from ledgerlens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -108,7 +109,7 @@ def _pooled(scaled: DataFrame) -> DataFrame:
 
 def build_scored_month_zscore(features: DataFrame) -> DataFrame:
     stats = features.groupBy("entity_code").agg(
-        F.avg("volume_mom_pct").alias("__m"), F.stddev_samp("volume_mom_pct").alias("__s")
+        exact_mean(F.col("volume_mom_pct")).alias("__m"), F.stddev_samp("volume_mom_pct").alias("__s")
     )
     z = F.when(
         F.col("__s").isNotNull() & (F.col("__s") != 0),

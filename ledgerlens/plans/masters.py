@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import financial_year, parse_month_label, parse_sheet_month
 from ledgerlens.functions.numeric import round_exact, round_half_even, safe_pct_change
@@ -307,9 +308,23 @@ def psi_label_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_psi_label_metrics(t.workbook_cells, t.system_labels)
 
 
+def exact_sum(c: Column) -> Column:
+    """Sum of 2-decimal doubles done in DECIMAL, then the nearest double: independent of row order."""
+    return F.sum(c.cast(T.DecimalType(38, 2))).cast("double")
+
+
+def exact_mean(c: Column) -> Column:
+    """Mean of 2-decimal doubles with an exact decimal sum, so the result does not depend on row order."""
+    return exact_sum(c) / F.count(c)
+
+
 def share_pct(value: str, partition: list[str], month: str = "report_month") -> Column:
-    """100 * value / sum of the month's non-NULL values, half-even to 2 places."""
-    total = F.sum(F.col(value)).over(Window.partitionBy(*partition))
+    """100 * value / sum of the month's non-NULL values, half-even to 2 places.
+
+    The measures carry two decimals, so the month total is summed exactly in DECIMAL; a double
+    sum would depend on row order and could move a share across a rounding boundary.
+    """
+    total = F.sum(F.col(value).cast(T.DecimalType(38, 2))).over(Window.partitionBy(*partition)).cast("double")
     return F.when(
         F.col(month).isNotNull() & F.col(value).isNotNull() & (total != 0),
         round_half_even(F.col(value) * F.lit(100.0) / total),
@@ -474,7 +489,7 @@ def peer_month_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = upi_monthly_master(spark, tables_dir).filter(F.col("volume_mom_pct").isNotNull())
     stats = m.groupBy("report_month").agg(
         F.count(F.lit(1)).alias("n_peers"),
-        F.avg("volume_mom_pct").alias("peer_mean"),
+        exact_mean(F.col("volume_mom_pct")).alias("peer_mean"),
         F.stddev_samp("volume_mom_pct").alias("peer_sd"),
     )
     z = F.when(
@@ -502,9 +517,9 @@ def upi_share_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     sys = F.col("payment_system")
     return p.groupBy("entity_code").agg(
         F.count_distinct("report_month").alias("months"),
-        round_half_even(F.avg(F.when(sys == "UPI", F.col("share_of_volume_pct")))).alias("mean_upi_volume_share_pct"),
-        round_half_even(F.avg(F.when(sys == "UPI", F.col("share_of_value_pct")))).alias("mean_upi_value_share_pct"),
-        round_half_even(F.avg(F.when(sys == "RTGS", F.col("share_of_value_pct")))).alias("mean_rtgs_value_share_pct"),
+        round_half_even(exact_mean(F.when(sys == "UPI", F.col("share_of_volume_pct")))).alias("mean_upi_volume_share_pct"),
+        round_half_even(exact_mean(F.when(sys == "UPI", F.col("share_of_value_pct")))).alias("mean_upi_value_share_pct"),
+        round_half_even(exact_mean(F.when(sys == "RTGS", F.col("share_of_value_pct")))).alias("mean_rtgs_value_share_pct"),
     )
 
 
