@@ -47,7 +47,7 @@ def parse_number(c: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """Text after the last '/' of a path."""
-    return F.regexp_extract(_col(path), r"([^/]*)$", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def glob_regex(pattern: str) -> str:
@@ -55,6 +55,22 @@ def glob_regex(pattern: str) -> str:
     return "^" + ".*".join(re.escape(part) for part in pattern.split("*")) + "$"
 
 
+def glob_match(name: Column | str, pattern: str) -> Column:
+    """Case-sensitive glob match where '*' matches any run of characters, including none.
+
+    A glob with at most one '*' is a prefix and suffix test, done with plain string functions;
+    longer globs fall back to an anchored regular expression.
+    """
+    c = _col(name)
+    parts = pattern.split("*")
+    if len(parts) == 1:
+        return c == F.lit(pattern)
+    if len(parts) == 2:
+        head, tail = parts
+        return c.startswith(head) & c.endswith(tail) & (F.length(c) >= len(head) + len(tail))
+    return c.rlike(glob_regex(pattern))
+
+
 def pdf_slug(name: Column | str) -> Column:
     """Output name stem of a PDF: drop every lower-case '.pdf', spaces to '_', lower-case."""
     return F.lower(F.replace(F.replace(_col(name), F.lit(".pdf"), F.lit("")), F.lit(" "), F.lit("_")))

@@ -249,8 +249,8 @@ def sheet_month_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def build_psi_label_metrics(cells: DataFrame, labels: DataFrame) -> DataFrame:
-    """Tracked systems found by row label in each payment-system workbook.
+def label_rows(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per payment-system workbook and tracked system, the last matching label row's measures.
 
     The label table is fixed (one row per tracked system), so it is broadcast. Matching rows are
     few per file, so their copies are removed after the join, not before it.
@@ -289,12 +289,8 @@ def build_psi_label_metrics(cells: DataFrame, labels: DataFrame) -> DataFrame:
     latest = assigned.groupBy("path", "payment_system").agg(
         F.max(F.struct("row_idx", "sheet_index", "cells")).alias("r")
     )
-    files = panel_files(cells).select("path", "entity_code", "month_label", "report_month")
-    return latest.join(files, "path").select(
+    return latest.select(
         "path",
-        "entity_code",
-        "month_label",
-        "report_month",
         "payment_system",
         F.col("r.row_idx").alias("source_row"),
         round_exact(parse_number(F.get(F.col("r.cells"), 5)) / F.lit(LAKH_PER_MILLION)).alias("volume_mn"),
@@ -302,6 +298,14 @@ def build_psi_label_metrics(cells: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def build_psi_label_metrics(cells: DataFrame, labels: DataFrame) -> DataFrame:
+    """Tracked systems found by row label in each payment-system workbook, with the file's month."""
+    files = panel_files(cells).select("path", "entity_code", "month_label", "report_month")
+    return label_rows(cells, labels).join(files, "path").select(
+        "path", "entity_code", "month_label", "report_month", "payment_system", "source_row", "volume_mn", "value_cr"
+    )
+
+
 def psi_label_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payment-system workbook, the tracked systems found by label, volume in million, value in crore."""
     t = Tables(spark, tables_dir)
@@ -380,8 +384,7 @@ def panel_master_from_candidates(cand: DataFrame) -> DataFrame:
 
 def build_payment_systems_master(cells: DataFrame, labels: DataFrame) -> DataFrame:
     files = panel_files(cells).select("path", "entity_code", "file_name", "pattern_rank", "month_label", "report_month")
-    metrics = build_psi_label_metrics(cells, labels)
-    return panel_master_from_candidates(densify_panel(files, metrics, labels))
+    return panel_master_from_candidates(densify_panel(files, label_rows(cells, labels), labels))
 
 
 def payment_systems_master(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import file_name, glob_regex
+from ledgerlens.functions.text import file_name, glob_match
 
 # Monthly-series workbooks: one per entity and fiscal year.
 MONTHLY_PATTERNS: tuple[str, ...] = ("*upi*Monthly*.xlsx",)
@@ -35,7 +35,7 @@ def pattern_rank(name: Column, patterns: Sequence[str]) -> Column:
     """1-based rank of the first glob the file name matches, NULL when none does."""
     expr = None
     for i, pat in enumerate(patterns, start=1):
-        cond = name.rlike(glob_regex(pat))
+        cond = glob_match(name, pat)
         expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
     return expr.cast("int")
 
