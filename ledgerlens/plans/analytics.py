@@ -27,7 +27,7 @@ def _inputs(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
     m = masters.build_upi_monthly_master(t.workbook_cells)
     p = masters.build_payment_systems_master(t.workbook_cells, t.system_labels)
-    dd = warehouse.build_date_dimension(m, p)
+    dd = warehouse.date_dimension_from_cells(t.workbook_cells)
     ds = warehouse.build_payment_system_dimension(t.system_labels)
     return t, m, p, dd, ds
 

@@ -57,11 +57,26 @@ def build_date_dimension(*masters_: DataFrame) -> DataFrame:
     )
 
 
+def observed_months(cells: DataFrame) -> DataFrame:
+    """The months present in either master, read straight from the landed rows.
+
+    The monthly master has a row for every parsed month of a monthly data row, and the panel
+    master six rows for every payment-system file with rows, dated by its first sheet's name; so
+    their month sets are the parsed months of those rows and files. Reading them from a narrow
+    projection avoids building both masters just to list months.
+    """
+    monthly = masters.typed_monthly(masters.monthly_grid(cells, dedup=False)).select("report_month")
+    panel = masters.panel_files(cells).select("report_month")
+    return monthly.unionByName(panel)
+
+
+def date_dimension_from_cells(cells: DataFrame) -> DataFrame:
+    return build_date_dimension(observed_months(cells))
+
+
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The month dimension over every month observed in either master."""
-    return build_date_dimension(
-        masters.upi_monthly_master(spark, tables_dir), masters.payment_systems_master(spark, tables_dir)
-    )
+    return date_dimension_from_cells(Tables(spark, tables_dir).workbook_cells)
 
 
 def build_payment_system_dimension(labels: DataFrame) -> DataFrame:
@@ -112,9 +127,8 @@ def build_monthly_fact(master: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def monthly_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly fact table, one row per monthly master row."""
-    m = masters.upi_monthly_master(spark, tables_dir)
-    p = masters.payment_systems_master(spark, tables_dir)
-    return build_monthly_fact(m, build_date_dimension(m, p))
+    cells = Tables(spark, tables_dir).workbook_cells
+    return build_monthly_fact(masters.build_upi_monthly_master(cells), date_dimension_from_cells(cells))
 
 
 def _system_keys(panel: DataFrame, dim_date: DataFrame, dim_system: DataFrame) -> DataFrame:
@@ -158,7 +172,7 @@ def _panel_inputs(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
     m = masters.build_upi_monthly_master(t.workbook_cells)
     p = masters.build_payment_systems_master(t.workbook_cells, t.system_labels)
-    return m, p, build_date_dimension(m, p), build_payment_system_dimension(t.system_labels)
+    return m, p, date_dimension_from_cells(t.workbook_cells), build_payment_system_dimension(t.system_labels)
 
 
 def system_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,7 +315,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
     t = Tables(spark, tables_dir)
     m = masters.build_upi_monthly_master(t.workbook_cells)
     p = masters.build_payment_systems_master(t.workbook_cells, t.system_labels)
-    dd = build_date_dimension(m, p)
+    dd = date_dimension_from_cells(t.workbook_cells)
     ds = build_payment_system_dimension(t.system_labels)
     articles = news.build_headline_scrape(t.news_pages, t.fraud_keywords)
     return {
