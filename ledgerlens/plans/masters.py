@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import financial_year, parse_month_label, parse_sheet_month
-from ledgerlens.functions.numeric import round_exact, round_half_even, safe_pct_change
+from ledgerlens.functions.numeric import round_exact, round_half_even
 from ledgerlens.functions.text import parse_number, strip_ws
 from ledgerlens.operators.series import calendar_growth, keep_first, with_positional_growth
 from ledgerlens.sources import landing
@@ -524,7 +524,3 @@ def upi_share_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         round_half_even(exact_mean(F.when(sys == "UPI", F.col("share_of_value_pct")))).alias("mean_upi_value_share_pct"),
         round_half_even(exact_mean(F.when(sys == "RTGS", F.col("share_of_value_pct")))).alias("mean_rtgs_value_share_pct"),
     )
-
-
-def safe_ratio_pct(cur: Column, base: Column) -> Column:
-    return safe_pct_change(cur, base)

@@ -137,10 +137,17 @@ def _system_keys(panel: DataFrame, dim_date: DataFrame, dim_system: DataFrame) -
     return panel.join(dates, "report_month", "left").join(systems, "payment_system", "left")
 
 
-def build_system_fact(panel: DataFrame, dim_date: DataFrame, dim_system: DataFrame) -> DataFrame:
-    keyed = _system_keys(panel, dim_date, dim_system).filter(
-        F.col("date_id").isNotNull() & F.col("system_id").isNotNull()
-    )
+def build_system_fact(panel: DataFrame, dim_date: DataFrame, dim_system: DataFrame, observation=None) -> DataFrame:
+    """System fact: master rows with both keys. With ``observation``, the rows dropped for a
+    missing month or system key are counted as the fact is written (no extra pass)."""
+    keyed = _system_keys(panel, dim_date, dim_system)
+    if observation is not None:
+        keyed = keyed.observe(
+            observation,
+            F.count_if(F.col("date_id").isNull()).alias("dropped_no_month"),
+            F.count_if(F.col("system_id").isNull()).alias("dropped_no_system"),
+        )
+    keyed = keyed.filter(F.col("date_id").isNotNull() & F.col("system_id").isNotNull())
     return keyed.select(
         F.xxhash64("entity_code", "date_id", "system_id").alias("id"),
         "entity_code",
@@ -211,7 +218,7 @@ def news_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The news fact table: scraped headlines keyed to the date dimension where possible."""
     from ledgerlens.plans import news
 
-    m, p, dd, _ = _panel_inputs(spark, tables_dir)
+    dd = date_dimension_from_cells(Tables(spark, tables_dir).workbook_cells)
     return build_news_fact(news.news_headline_scrape(spark, tables_dir), dd)
 
 
@@ -250,15 +257,6 @@ FK = [
 CHECK_SCHEMA = "table_name string, rule string, column_list string, violations bigint"
 
 
-def _dup_violations(df: DataFrame, cols: list[str], nulls_violate: bool) -> Column:
-    """Rows whose key occurs more than once (and, for a primary key, rows with a NULL key)."""
-    any_null = None
-    for c in cols:
-        cond = F.col(c).isNull()
-        any_null = cond if any_null is None else any_null | cond
-    return any_null
-
-
 def build_integrity_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     """One row per rule with its violation count; every count is an aggregate or an anti-join."""
     parts: list[DataFrame] = []
@@ -308,7 +306,7 @@ def build_integrity_checks(spark: SparkSession, tables: dict[str, DataFrame]) ->
     return out
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def build_warehouse(spark: SparkSession, tables_dir: str, observation=None) -> dict[str, DataFrame]:
     """The five warehouse tables as lazy plans over the same inputs."""
     from ledgerlens.plans import news
 
@@ -322,7 +320,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame
         "dim_date": dd,
         "dim_payment_system": ds,
         "fact_upi_monthly": build_monthly_fact(m, dd),
-        "fact_payment_systems": build_system_fact(p, dd, ds),
+        "fact_payment_systems": build_system_fact(p, dd, ds, observation),
         "fact_news_sentiment": build_news_fact(articles, dd),
     }
 
@@ -391,13 +389,19 @@ def run_warehouse_refresh(spark: SparkSession, tables_dir: str, root: str | None
     file is replaced, after all five are written and every integrity count is zero; a failure
     before that leaves the previous version in place. Returns the row count of each table.
     """
+    from pyspark.sql import Observation
+
     root = warehouse_root(spark, root)
     version = uuid.uuid4().hex
     staged = {}
-    for name, df in build_warehouse(spark, tables_dir).items():
+    dropped = Observation("system_fact_dropped")
+    for name, df in build_warehouse(spark, tables_dir, dropped).items():
         path = f"{root}/version={version}/{name}"
         df.write.mode("overwrite").parquet(path)
         staged[name] = spark.read.parquet(path)
+    d = dropped.get
+    log.info("system fact: %d master rows dropped for a missing month key, %d for a missing system key",
+             d.get("dropped_no_month", 0), d.get("dropped_no_system", 0))
     checks = build_integrity_checks(spark, staged)
     bad = checks.filter(F.col("violations") > 0).collect()
     if bad:
