@@ -128,17 +128,140 @@ def flag_frame(scores: np.ndarray, contamination: float) -> tuple[np.ndarray, np
     return raw, np.where(flag, -1, 1), np.where(flag, "ANOMALY", "NORMAL")
 
 
+def grow_forest(x: np.ndarray, samples: np.ndarray, rng: np.random.Generator, max_depth: int) -> dict[str, np.ndarray]:
+    """Grow one isolation tree per row of ``samples`` (indices into x), all trees level by level.
+
+    Every level is a handful of vectorised steps over all open nodes of all trees: per-node
+    feature minima and maxima (``reduceat`` over instances sorted by node), a uniform pick among
+    the features that vary in the node, a uniform cut between that feature's minimum and maximum,
+    and the split of the node's instances. The result is one flat node table in which tree t's root
+    is node t.
+    """
+    n_trees, psi = samples.shape
+    inst_x = x[samples.reshape(-1)]
+    inst_node = np.repeat(np.arange(n_trees), psi)
+    feature = [np.full(n_trees, -1, dtype=np.int64)]
+    cut = [np.zeros(n_trees)]
+    left = [np.full(n_trees, -1, dtype=np.int64)]
+    right = [np.full(n_trees, -1, dtype=np.int64)]
+    size = [np.full(n_trees, psi, dtype=np.int64)]
+    depth = [np.zeros(n_trees, dtype=np.int64)]
+    n_nodes = n_trees
+    level_start = 0
+    for d in range(max_depth):
+        sizes = np.concatenate(size)
+        level_nodes = np.arange(level_start, n_nodes)
+        open_nodes = level_nodes[sizes[level_nodes] > 1]
+        if len(open_nodes) == 0:
+            break
+        in_open = np.isin(inst_node, open_nodes)
+        idx = np.flatnonzero(in_open)
+        order = idx[np.argsort(inst_node[idx], kind="stable")]
+        nodes_sorted = inst_node[order]
+        starts = np.flatnonzero(np.r_[True, nodes_sorted[1:] != nodes_sorted[:-1]])
+        node_ids = nodes_sorted[starts]
+        xs = inst_x[order]
+        lo = np.minimum.reduceat(xs, starts, axis=0)
+        hi = np.maximum.reduceat(xs, starts, axis=0)
+        varying = hi > lo
+        count = varying.sum(axis=1)
+        u_feature = rng.random(len(node_ids))
+        u_cut = rng.random(len(node_ids))
+        splits = count > 0
+        if not splits.any():
+            break
+        k = np.floor(u_feature * count).astype(np.int64)
+        chosen = np.argmax(varying.cumsum(axis=1) > k[:, None], axis=1)
+        rows = np.arange(len(node_ids))
+        cuts = lo[rows, chosen] + u_cut * (hi[rows, chosen] - lo[rows, chosen])
+        split_ids = node_ids[splits]
+        m = len(split_ids)
+        left_ids = n_nodes + 2 * np.arange(m)
+        right_ids = left_ids + 1
+        feat_all = np.concatenate(feature)
+        cut_all = np.concatenate(cut)
+        left_all = np.concatenate(left)
+        right_all = np.concatenate(right)
+        feat_all[split_ids] = chosen[splits]
+        cut_all[split_ids] = cuts[splits]
+        left_all[split_ids] = left_ids
+        right_all[split_ids] = right_ids
+        # route every instance of a split node to its child
+        pos = np.full(n_nodes, -1, dtype=np.int64)
+        pos[split_ids] = np.arange(m)
+        inst_pos = pos[inst_node]
+        moving = inst_pos >= 0
+        f_inst = feat_all[inst_node[moving]]
+        go_left = inst_x[moving, :][np.arange(moving.sum()), f_inst] < cut_all[inst_node[moving]]
+        new_node = np.where(go_left, left_ids[inst_pos[moving]], right_ids[inst_pos[moving]])
+        inst_node[moving] = new_node
+        child_sizes = np.bincount(new_node - n_nodes, minlength=2 * m)
+        feature = [feat_all, np.full(2 * m, -1, dtype=np.int64)]
+        cut = [cut_all, np.zeros(2 * m)]
+        left = [left_all, np.full(2 * m, -1, dtype=np.int64)]
+        right = [right_all, np.full(2 * m, -1, dtype=np.int64)]
+        size = [np.concatenate(size), child_sizes.astype(np.int64)]
+        depth = [np.concatenate(depth), np.full(2 * m, d + 1, dtype=np.int64)]
+        level_start = n_nodes
+        n_nodes += 2 * m
+    return {
+        "feature": np.concatenate(feature),
+        "cut": np.concatenate(cut),
+        "left": np.concatenate(left),
+        "right": np.concatenate(right),
+        "size": np.concatenate(size),
+        "depth": np.concatenate(depth),
+        "roots": np.arange(n_trees),
+    }
+
+
+def forest_path_lengths(x: np.ndarray, forest: dict[str, np.ndarray]) -> np.ndarray:
+    """Mean over the forest's trees of each row's path length, all trees traversed together."""
+    node = np.tile(forest["roots"], (len(x), 1))
+    rows = np.arange(len(x))[:, None]
+    feature = forest["feature"]
+    while True:
+        f = feature[node]
+        active = f >= 0
+        if not active.any():
+            break
+        fa = np.where(active, f, 0)
+        go_left = x[rows, fa] < forest["cut"][node]
+        nxt = np.where(go_left, forest["left"][node], forest["right"][node])
+        node = np.where(active, nxt, node)
+    h = forest["depth"][node] + c_factor(forest["size"][node])
+    return h.mean(axis=1)
+
+
+def stack_trees(trees: Sequence[dict[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    """One flat node table from separately grown trees (each with its root at local node 0)."""
+    offsets = np.cumsum([0] + [len(t["feature"]) for t in trees[:-1]])
+    out = {k: np.concatenate([t[k] for t in trees]) for k in ["feature", "cut", "size", "depth"]}
+    for k in ["left", "right"]:
+        out[k] = np.concatenate([np.where(t[k] >= 0, t[k] + o, -1) for t, o in zip(trees, offsets)])
+    out["roots"] = offsets.astype(np.int64)
+    return out
+
+
 def fit_forest_local(x: np.ndarray, n_trees: int, max_samples: int, seed: int):
-    """Fit a forest on one group's rows: tree t samples without replacement from rng(seed)."""
+    """Fit a forest on one group's rows: each tree samples without replacement from rng(seed)."""
     n = len(x)
     psi = min(max_samples, n)
     rng = np.random.default_rng(seed)
-    limit = depth_limit(psi)
-    trees = []
-    for _ in range(n_trees):
-        sample = rng.choice(n, size=psi, replace=False) if psi < n else rng.permutation(n)
-        trees.append(fit_tree(x[sample], rng, limit))
-    return trees, psi
+    samples = np.stack([
+        rng.choice(n, size=psi, replace=False) if psi < n else rng.permutation(n) for _ in range(n_trees)
+    ]) if n else np.zeros((n_trees, 0), dtype=np.int64)
+    return grow_forest(x, samples, rng, depth_limit(psi)), psi
+
+
+def score_forest(x: np.ndarray, forest: dict[str, np.ndarray], sample_size: int) -> np.ndarray:
+    """-2^(-mean path length / c(sample size)) for a forest grown by ``grow_forest``."""
+    if len(x) == 0:
+        return np.zeros(0)
+    norm = float(c_factor([sample_size])[0])
+    if norm == 0.0:
+        return np.full(len(x), -0.5)
+    return -np.power(2.0, -forest_path_lengths(x, forest) / norm)
 
 
 FLAG_COLUMNS = "anomaly_raw double, anomaly_score int, anomaly_flag string"
@@ -163,8 +286,8 @@ def isolation_forest_by_key(
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
         x = np.array(pdf[features].tolist(), dtype=float).reshape(len(pdf), -1)
-        trees, psi = fit_forest_local(x, n_trees, max_samples, seed)
-        raw, score, flag = flag_frame(score_rows(x, trees, psi), contamination)
+        forest, psi = fit_forest_local(x, n_trees, max_samples, seed)
+        raw, score, flag = flag_frame(score_forest(x, forest, psi), contamination)
         out = pdf[keys + [order]].copy()
         out["anomaly_raw"] = raw
         out["anomaly_score"] = score.astype("int32")
@@ -259,8 +382,8 @@ def isolation_forest_by_key(
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
         x = np.array(pdf[features].tolist(), dtype=float).reshape(len(pdf), -1)
-        trees, psi = fit_forest_local(x, n_trees, max_samples, seed)
-        raw, score, flag = flag_frame(score_rows(x, trees, psi), contamination)
+        forest, psi = fit_forest_local(x, n_trees, max_samples, seed)
+        raw, score, flag = flag_frame(score_forest(x, forest, psi), contamination)
         out = pdf[keys + [order]].copy()
         out["anomaly_raw"] = raw
         out["anomaly_score"] = score.astype("int32")
@@ -336,7 +459,7 @@ def pooled_isolation_forest(
     for _, g in nodes.sort_values(["tree", "node"]).groupby("tree", sort=True):
         forest.append({k: g[k].to_numpy(dtype=(float if k == "cut" else np.int64)) for k in
                        ["feature", "cut", "left", "right", "size", "depth"]})
-    b_forest = spark.sparkContext.broadcast(forest)
+    b_forest = spark.sparkContext.broadcast(stack_trees(forest))
     key_fields = [df.schema[k] for k in keys]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in key_fields)
 
@@ -345,7 +468,7 @@ def pooled_isolation_forest(
         for pdf in batches:
             x = np.array(pdf[features].tolist(), dtype=float).reshape(len(pdf), -1)
             out = pdf[keys].copy()
-            out["score"] = score_rows(x, trees, psi) if len(pdf) else np.zeros(0)
+            out["score"] = score_forest(x, trees, psi) if len(pdf) else np.zeros(0)
             yield out
 
     scored = df.select(*keys, features).mapInPandas(score, f"{key_ddl}, score double")
