@@ -313,6 +313,13 @@ def pooled_isolation_forest(
     """One forest over all rows of ``df``; ``keys`` identify a row and seed its sampling."""
     keys = list(keys)
     spark = df.sparkSession
+    # The forest makes several passes (count, sampling, scoring, threshold); materialise the
+    # input once in the shared state folder so its upstream plan runs a single time.
+    from ledgerlens.session import new_run_dir
+
+    staged_path = new_run_dir(spark, "pooled_forest_input")
+    df.select(*keys, features).write.parquet(staged_path)
+    df = spark.read.parquet(staged_path)
     rows = df.select(*keys, features).withColumn(
         "__h", F.array(*[F.xxhash64(F.lit(seed), F.lit(t), *keys) for t in range(n_trees)])
     )
@@ -409,6 +416,13 @@ def pooled_isolation_forest(
     """One forest over all rows of ``df``; ``keys`` identify a row and seed its sampling."""
     keys = list(keys)
     spark = df.sparkSession
+    # The forest makes several passes (count, sampling, scoring, threshold); materialise the
+    # input once in the shared state folder so its upstream plan runs a single time.
+    from ledgerlens.session import new_run_dir
+
+    staged_path = new_run_dir(spark, "pooled_forest_input")
+    df.select(*keys, features).write.parquet(staged_path)
+    df = spark.read.parquet(staged_path)
     rows = df.select(*keys, features).withColumn(
         "__h", F.array(*[F.xxhash64(F.lit(seed), F.lit(t), *keys) for t in range(n_trees)])
     )
