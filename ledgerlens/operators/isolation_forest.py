@@ -276,10 +276,16 @@ def isolation_forest_by_key(
     max_samples: int = 256,
     seed: int = 42,
     contamination: float = 0.15,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One forest per key, fitted and scored on that key's rows; returns keys, order and flags."""
+    """One forest per key, fitted and scored on that key's rows; returns keys, order and flags.
+
+    ``carry`` columns pass through unchanged, so callers need no join back to the input (the
+    output is still partitioned by the keys, which later per-key windows reuse).
+    """
     keys = list(keys)
-    schema_fields = [df.schema[k] for k in keys] + [df.schema[order]]
+    carry = [c for c in carry if c not in keys and c != order]
+    schema_fields = [df.schema[k] for k in keys] + [df.schema[order]] + [df.schema[c] for c in carry]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields)
     out_schema = f"{key_ddl}, {FLAG_COLUMNS}"
 
@@ -288,13 +294,13 @@ def isolation_forest_by_key(
         x = np.array(pdf[features].tolist(), dtype=float).reshape(len(pdf), -1)
         forest, psi = fit_forest_local(x, n_trees, max_samples, seed)
         raw, score, flag = flag_frame(score_forest(x, forest, psi), contamination)
-        out = pdf[keys + [order]].copy()
+        out = pdf[keys + [order] + carry].copy()
         out["anomaly_raw"] = raw
         out["anomaly_score"] = score.astype("int32")
         out["anomaly_flag"] = flag
         return out
 
-    return df.select(*keys, order, features).groupBy(*keys).applyInPandas(run, out_schema)
+    return df.select(*keys, order, *carry, features).groupBy(*keys).applyInPandas(run, out_schema)
 
 
 def _tree_seed(seed: int, tree: int) -> np.random.Generator:
@@ -379,10 +385,16 @@ def isolation_forest_by_key(
     max_samples: int = 256,
     seed: int = 42,
     contamination: float = 0.15,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One forest per key, fitted and scored on that key's rows; returns keys, order and flags."""
+    """One forest per key, fitted and scored on that key's rows; returns keys, order and flags.
+
+    ``carry`` columns pass through unchanged, so callers need no join back to the input (the
+    output is still partitioned by the keys, which later per-key windows reuse).
+    """
     keys = list(keys)
-    schema_fields = [df.schema[k] for k in keys] + [df.schema[order]]
+    carry = [c for c in carry if c not in keys and c != order]
+    schema_fields = [df.schema[k] for k in keys] + [df.schema[order]] + [df.schema[c] for c in carry]
     key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields)
     out_schema = f"{key_ddl}, {FLAG_COLUMNS}"
 
@@ -391,13 +403,13 @@ def isolation_forest_by_key(
         x = np.array(pdf[features].tolist(), dtype=float).reshape(len(pdf), -1)
         forest, psi = fit_forest_local(x, n_trees, max_samples, seed)
         raw, score, flag = flag_frame(score_forest(x, forest, psi), contamination)
-        out = pdf[keys + [order]].copy()
+        out = pdf[keys + [order] + carry].copy()
         out["anomaly_raw"] = raw
         out["anomaly_score"] = score.astype("int32")
         out["anomaly_flag"] = flag
         return out
 
-    return df.select(*keys, order, features).groupBy(*keys).applyInPandas(run, out_schema)
+    return df.select(*keys, order, *carry, features).groupBy(*keys).applyInPandas(run, out_schema)
 
 
 def _tree_seed(seed: int, tree: int) -> np.random.Generator:

@@ -64,11 +64,27 @@ def anomaly_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_anomaly_features(analytics.growth_timeline(spark, tables_dir))
 
 
+def scaled_features_by_entity(features: DataFrame, keys=("entity_code",), carry=()) -> DataFrame:
+    """Per-entity standardisation with windows over the entity's months (bounded by the calendar).
+
+    No join back is needed, and the entity partitioning is reused by the per-entity forest.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys)
+    scaled = []
+    for c in FEATURES:
+        x = F.col(c)
+        sd = F.stddev_pop(x).over(w)
+        constant = F.max(x).over(w) == F.min(x).over(w)
+        scaled.append(F.when(constant | (sd == 0), F.lit(0.0)).otherwise((x - F.avg(x).over(w)) / sd))
+    return features.select(*keys, *carry, "report_month", F.array(*scaled).alias("features"))
+
+
 def build_feature_scaling(features: DataFrame, keys=("entity_code",), carry=()) -> DataFrame:
     """Standardise each feature by the group's mean and population deviation; a constant feature is 0.
 
-    Statistics are one aggregate per group, joined back on the group keys (a single small row
-    per group, so the join is broadcast when the groups are few).
+    Statistics are one aggregate per group, joined back on the group keys. This is the form for
+    few, large groups (all rows pooled): the aggregate is partial and the joined side is tiny.
     """
     keys = list(keys)
     stats = features.groupBy(*keys).agg(
@@ -87,7 +103,24 @@ def build_feature_scaling(features: DataFrame, keys=("entity_code",), carry=())
 
 def feature_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity, the five model features standardised by mean and population deviation."""
-    return build_feature_scaling(anomaly_features(spark, tables_dir))
+    return scaled_features_by_entity(anomaly_features(spark, tables_dir))
+
+
+def scored_months(features: DataFrame) -> DataFrame:
+    """Every model month with its features, the forest's flags and the informational z-score.
+
+    One entity-partitioned pipeline: window scaling, the per-entity forest (carrying the feature
+    columns through) and window statistics for the z-score, so the features are computed once.
+    """
+    carry = [c for c in FEATURE_COLUMNS if c not in ("entity_code", "report_month")]
+    scaled = scaled_features_by_entity(features, carry=carry)
+    flagged = isolation_forest_by_key(scaled, ["entity_code"], "report_month", carry=carry)
+    w = Window.partitionBy("entity_code")
+    g = F.col("volume_mom_pct")
+    mean = F.sum(g.cast("decimal(38,2)")).over(w).cast("double") / F.count(g).over(w)
+    sd = F.stddev_samp(g).over(w)
+    z = F.when(sd.isNotNull() & (sd != 0), round_half_even((g - mean) / sd))
+    return flagged.withColumn("z_score", z)
 
 
 def isolation_forest_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,12 +160,10 @@ def month_label(name: Column, year: Column) -> Column:
     return F.concat(name, F.lit(" "), year.cast("string"))
 
 
-def build_anomaly_report(flags: DataFrame, features: DataFrame, zscores: DataFrame, events: DataFrame) -> DataFrame:
-    flagged = flags.filter(F.col("anomaly_flag") == "ANOMALY").select("entity_code", "report_month")
+def report_from_scored(scored: DataFrame, events: DataFrame) -> DataFrame:
     ev = F.broadcast(events.select("report_month", "context"))
     return (
-        flagged.join(features, ["entity_code", "report_month"])
-        .join(zscores.select("entity_code", "report_month", "z_score"), ["entity_code", "report_month"])
+        scored.filter(F.col("anomaly_flag") == "ANOMALY")
         .join(ev, "report_month", "left")
         .select(
             "entity_code", "report_month",
@@ -146,15 +177,13 @@ def build_anomaly_report(flags: DataFrame, features: DataFrame, zscores: DataFra
 
 def anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flagged months with direction, known-event context, growth, z-score and divergence."""
-    feats = anomaly_features(spark, tables_dir)
-    flags = isolation_forest_by_key(build_feature_scaling(feats), ["entity_code"], "report_month")
-    return build_anomaly_report(
-        flags, feats, build_scored_month_zscore(feats), Tables(spark, tables_dir).known_events
-    )
+    scored = scored_months(anomaly_features(spark, tables_dir))
+    return report_from_scored(scored, Tables(spark, tables_dir).known_events)
 
 
-def build_chart_series(flags: DataFrame, features: DataFrame) -> DataFrame:
-    j = flags.join(features, ["entity_code", "report_month"])
+def build_chart_series(flags: DataFrame, features: DataFrame | None = None) -> DataFrame:
+    """Chart data from forest flags; ``features`` is joined in unless the flags already carry them."""
+    j = flags if features is None else flags.join(features, ["entity_code", "report_month"])
     anomaly = F.col("anomaly_flag") == "ANOMALY"
     mean_growth = F.avg("volume_mom_pct").over(Window.partitionBy("entity_code"))
     return j.select(
@@ -168,13 +197,11 @@ def build_chart_series(flags: DataFrame, features: DataFrame) -> DataFrame:
 
 def anomaly_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity, the anomaly chart's data: volume per model month, bar class, labels, mean growth."""
-    feats = anomaly_features(spark, tables_dir)
-    flags = isolation_forest_by_key(build_feature_scaling(feats), ["entity_code"], "report_month")
-    return build_chart_series(flags, feats)
+    return build_chart_series(scored_months(anomaly_features(spark, tables_dir)))
 
 
-def build_detection_summary(flags: DataFrame, features: DataFrame) -> DataFrame:
-    j = flags.join(features, ["entity_code", "report_month"])
+def build_detection_summary(flags: DataFrame, features: DataFrame | None = None) -> DataFrame:
+    j = flags if features is None else flags.join(features, ["entity_code", "report_month"])
     normal = F.col("anomaly_flag") != "ANOMALY"
     g = F.when(normal, F.col("volume_mom_pct"))
     return j.groupBy("entity_code").agg(
@@ -189,9 +216,7 @@ def build_detection_summary(flags: DataFrame, features: DataFrame) -> DataFrame:
 
 def detection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per entity, months analysed, anomalous and normal counts, and growth of the normal months."""
-    feats = anomaly_features(spark, tables_dir)
-    flags = isolation_forest_by_key(build_feature_scaling(feats), ["entity_code"], "report_month")
-    return build_detection_summary(flags, feats)
+    return build_detection_summary(scored_months(anomaly_features(spark, tables_dir)))
 
 
 RESULT_COLUMNS = FEATURE_COLUMNS + ["anomaly_score", "anomaly_raw", "anomaly_flag", "z_score"]
@@ -199,11 +224,7 @@ RESULT_COLUMNS = FEATURE_COLUMNS + ["anomaly_score", "anomaly_raw", "anomaly_fla
 
 def build_detection_results(features: DataFrame) -> DataFrame:
     """The full result table: features, forest flags and informational z-score per model month."""
-    flags = isolation_forest_by_key(build_feature_scaling(features), ["entity_code"], "report_month")
-    z = build_scored_month_zscore(features).select("entity_code", "report_month", "z_score")
-    return features.join(flags, ["entity_code", "report_month"]).join(z, ["entity_code", "report_month"]).select(
-        *RESULT_COLUMNS
-    )
+    return scored_months(features).select(*RESULT_COLUMNS)
 
 
 def run_anomaly_detection(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
