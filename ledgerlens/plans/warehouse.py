@@ -325,9 +325,26 @@ def build_warehouse(spark: SparkSession, tables_dir: str, observation=None) -> d
     }
 
 
+def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each table once under ``folder`` and return readers of the written copies.
+
+    Every check reads a table several times (one aggregate or anti-join per rule); checking
+    written copies runs each table's plan once instead of once per rule.
+    """
+    staged = {}
+    for name, df in tables.items():
+        path = f"{folder}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        staged[name] = spark.read.parquet(path)
+    return staged
+
+
 def integrity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constraint checks over the five warehouse tables, with a violation count per rule."""
-    return build_integrity_checks(spark, build_warehouse(spark, tables_dir))
+    from ledgerlens.session import new_run_dir
+
+    staged = stage_tables(spark, build_warehouse(spark, tables_dir), new_run_dir(spark, "integrity_checks"))
+    return build_integrity_checks(spark, staged)
 
 
 # ---------------------------------------------------------------- refresh
@@ -393,12 +410,8 @@ def run_warehouse_refresh(spark: SparkSession, tables_dir: str, root: str | None
 
     root = warehouse_root(spark, root)
     version = uuid.uuid4().hex
-    staged = {}
     dropped = Observation("system_fact_dropped")
-    for name, df in build_warehouse(spark, tables_dir, dropped).items():
-        path = f"{root}/version={version}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        staged[name] = spark.read.parquet(path)
+    staged = stage_tables(spark, build_warehouse(spark, tables_dir, dropped), f"{root}/version={version}")
     d = dropped.get
     log.info("system fact: %d master rows dropped for a missing month key, %d for a missing system key",
              d.get("dropped_no_month", 0), d.get("dropped_no_system", 0))
