@@ -59,8 +59,13 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV written by ``write_csv`` with its declared schema (no inference)."""
-    return spark.read.schema(schema).option("header", True).option("nullValue", "").csv(path)
+    """Read a CSV written by ``write_csv`` with its declared schema (no inference).
+
+    Quoted fields may span lines (headlines can hold line breaks).
+    """
+    return (
+        spark.read.schema(schema).option("header", True).option("nullValue", "").option("multiLine", True).csv(path)
+    )
 
 
 def read_monthly_master(spark: SparkSession, path: str) -> DataFrame:
@@ -71,6 +76,11 @@ def read_panel_master(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, PANEL_MASTER_SCHEMA)
 
 
+def read_articles(spark: SparkSession, path: str) -> DataFrame:
+    """Read articles written by ``run_news_scrape`` (CSV) with their declared schema."""
+    return read_csv(spark, path, ARTICLE_SCHEMA)
+
+
 def run_clean(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, int]:
     """Write both masters as CSV, quarantine what could not be read, and report the counts.
 

@@ -326,11 +326,7 @@ def build_warehouse(spark: SparkSession, tables_dir: str, observation=None) -> d
 
 
 def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table once under ``folder`` and return readers of the written copies.
-
-    Every check reads a table several times (one aggregate or anti-join per rule); checking
-    written copies runs each table's plan once instead of once per rule.
-    """
+    """Write each table once under ``folder`` and return readers of the written copies."""
     staged = {}
     for name, df in tables.items():
         path = f"{folder}/{name}"
@@ -340,11 +336,13 @@ def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str)
 
 
 def integrity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Constraint checks over the five warehouse tables, with a violation count per rule."""
-    from ledgerlens.session import new_run_dir
+    """Constraint checks over the five warehouse tables, with a violation count per rule.
 
-    staged = stage_tables(spark, build_warehouse(spark, tables_dir), new_run_dir(spark, "integrity_checks"))
-    return build_integrity_checks(spark, staged)
+    The rules read each table's plan several times; Spark reuses the shared shuffle stages
+    across the rules of one query, so the tables are not staged first (the refresh, which
+    writes them anyway, checks the written copies).
+    """
+    return build_integrity_checks(spark, build_warehouse(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- refresh

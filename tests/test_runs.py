@@ -20,3 +20,13 @@ def test_clean_run_round_trips_through_csv(spark, odd_dir):
     panel = runs.read_panel_master(spark, f"{out}/panel_master")
     assert panel.count() == counts["panel_master"]
     assert counts["unparsed_month_rows"] == masters.unparsed_month_rows(spark, odd_dir).count()
+
+
+def test_news_scrape_run_round_trips(spark, sf01):
+    from ledgerlens.plans import news
+
+    out = tempfile.mkdtemp(prefix="news-", dir="/tmp")
+    n = runs.run_news_scrape(spark, sf01, out)
+    back = runs.read_articles(spark, f"{out}/articles_csv")
+    assert back.count() == n == news.news_headline_scrape(spark, sf01).count()
+    assert spark.read.json(f"{out}/articles_json").count() == n
