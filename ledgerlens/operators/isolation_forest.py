@@ -498,7 +498,12 @@ def pooled_isolation_forest(
             yield out
 
     scored = df.select(*keys, features).mapInPandas(score, f"{key_ddl}, score double")
-    threshold = float(scored.agg(F.percentile("score", contamination)).first()[0])
+    from ledgerlens.operators.quantiles import exact_percentile
+
+    scored_path = new_run_dir(spark, "pooled_forest_scores")
+    scored.write.parquet(scored_path)
+    scored = spark.read.parquet(scored_path)
+    threshold = exact_percentile(scored, "score", contamination)
     raw = F.col("score") - F.lit(threshold)
     return scored.select(
         *keys,
