@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerlens.plans import analytics, documents, masters, warehouse
+from ledgerlens.plans import analytics, anomaly, documents, masters, warehouse
 from ledgerlens.plans.reference_sql import available, reference_sql
 from tests.oracle import compare_with_sql
 
@@ -36,6 +36,11 @@ QUERIES = {
     "upi_share_summary": masters.upi_share_summary,
     "source_reconciliation": masters.source_reconciliation,
     "panel_orphan_rows": warehouse.panel_orphan_rows,
+    "dataset_profile": masters.dataset_profile,
+    "zscore_flag_events": analytics.zscore_flag_events,
+    "anomaly_features": anomaly.anomaly_features,
+    "feature_scaling": anomaly.feature_scaling,
+    "scored_month_zscore": anomaly.scored_month_zscore,
     "peer_month_zscore": masters.peer_month_zscore,
     "landing_lag_report": masters.landing_lag_report,
     "extractor_fallback_choice": documents.extractor_fallback_choice,
