@@ -315,7 +315,10 @@ def build_warehouse(spark: SparkSession, tables_dir: str, observation=None) -> d
     p = masters.build_payment_systems_master(t.workbook_cells, t.system_labels)
     dd = date_dimension_from_cells(t.workbook_cells)
     ds = build_payment_system_dimension(t.system_labels)
-    articles = news.build_headline_scrape(t.news_pages, t.fraud_keywords)
+    from ledgerlens.sources.tables import read_table_or_empty
+
+    pages = read_table_or_empty(spark, tables_dir, "news_pages")
+    articles = news.build_headline_scrape(pages, t.fraud_keywords)
     return {
         "dim_date": dd,
         "dim_payment_system": ds,

@@ -94,6 +94,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
+def read_table_or_empty(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The table, or an empty frame with its schema when it was not delivered."""
+    if table_exists(spark, tables_dir, name):
+        return read_table(spark, tables_dir, name)
+    return spark.createDataFrame([], SCHEMAS[name])
+
+
 class Tables:
     """Lazy accessor for the input tables of one folder: ``Tables(spark, d).workbook_cells``."""
 

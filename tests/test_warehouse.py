@@ -53,3 +53,15 @@ def test_refresh_twice_gives_same_counts_and_rows(spark, odd_dir):
     assert set(first) == set(warehouse.WAREHOUSE_TABLES)
     assert v1 != v2
     assert t1.exceptAll(t2).count() == 0 and t2.exceptAll(t1).count() == 0
+
+
+def test_refresh_without_news_pages_writes_an_empty_news_fact(spark, odd_dir):
+    import os
+
+    src = tempfile.mkdtemp(prefix="no-news-", dir="/tmp")
+    for name in ("workbook_cells", "system_labels", "fraud_keywords"):
+        os.symlink(os.path.join(odd_dir, f"{name}.parquet"), os.path.join(src, f"{name}.parquet"))
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    counts = {r.table_name: r.row_count for r in warehouse.run_warehouse_refresh(spark, src, root).collect()}
+    assert counts["fact_news_sentiment"] == 0
+    assert counts["fact_upi_monthly"] > 0
