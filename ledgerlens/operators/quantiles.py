@@ -29,11 +29,11 @@ def exact_percentile(df: DataFrame, column: str, q: float, accuracy: int = 100_0
     while True:
         lo_q = max(0.0, (k - slack) / max(n - 1, 1))
         hi_q = min(1.0, (want_hi + slack) / max(n - 1, 1))
-        lo, hi = values.agg(F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("b")).first()["b"]
-        if lo_q == 0.0:
-            lo = values.agg(F.min("v")).first()[0]
-        if hi_q == 1.0:
-            hi = values.agg(F.max("v")).first()[0]
+        b = values.agg(
+            F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("b"), F.min("v").alias("lo"), F.max("v").alias("hi")
+        ).first()
+        lo = b["lo"] if lo_q == 0.0 else b["b"][0]
+        hi = b["hi"] if hi_q == 1.0 else b["b"][1]
         below = values.filter(F.col("v") < lo).count()
         inside = (
             values.filter((F.col("v") >= lo) & (F.col("v") <= hi))
