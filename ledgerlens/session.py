@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,17 +28,24 @@ def build_session(master: str | None = None, app_name: str = "ledgerlens", conf:
 
 
 def state_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job state.
+    """The shared folder for checkpoints and job state, from ``spark.checkpoint.dir``.
 
-    This is the cluster's ``spark.checkpoint.dir`` when set; otherwise a folder inside the
-    session's warehouse directory, which is shared storage wherever tables are written.
+    Only a session that runs in one process may leave it unset; its warehouse folder serves then.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_ledgerlens_state"
 
 
+def prepare_checkpoints(spark: SparkSession) -> None:
+    """Let ``DataFrame.checkpoint`` write under the shared state folder if no folder is set for it yet."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(state_root(spark))
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared state folder."""
     return f"{state_root(spark)}/{job}/{uuid.uuid4().hex}"
