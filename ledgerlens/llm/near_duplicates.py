@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.words import BASE, mix, shingle_hashes, shingle_sets, text_slices, word_hashes
+from ledgerlens.session import prepare_checkpoints
 
 BANDS, ROWS = 24, 5
 BATCHES = (24, 48, 72, 96, 120)
@@ -180,6 +181,7 @@ def near_duplicates(
     id are never linked: their component is null and they are kept. Repeated rows get equal
     answers. Other columns are ignored.
     """
+    prepare_checkpoints(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     profiles = (
         rows.select("id", profile(shingle_words)("text").alias("p")).select("id", "p.*").checkpoint()
@@ -248,6 +250,15 @@ def near_duplicates(
     )
 
 
+def without_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, all columns as they are, that :func:`near_duplicates` keeps: one of each group.
+
+    Of rows that repeat both id and text one stays.
+    """
+    dropped = near_duplicates(docs, shingle_words=shingle_words, percent=percent).where("not kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on two-word shingles and a similarity of 0.8."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"), shingle_words=2)

@@ -53,18 +53,26 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at = to
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice of texts, and where each text's words start and end."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, letters: bool = False) -> tuple[np.ndarray, ...]:
+    """Of a slice of texts: the lower-cased bytes, where words start and end in them, and each text's first word.
+
+    With ``letters`` set, every ASCII character other than a letter parts words as well.
+    """
     data = data + ((data - np.uint8(65) < 26).astype(np.uint8) << np.uint8(5))
-    space = (data == 32) | (data - np.uint8(9) < 5)
+    space = (data < 128) & (data - np.uint8(97) >= 26) if letters else (data == 32) | (data - np.uint8(9) < 5)
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
     before[1:] |= space[:-1]
     after[:-1] |= space[1:]
     starts = np.flatnonzero(~space & before)
-    ends = np.flatnonzero(~space & after) + 1
-    return span_hashes(data.astype(np.uint64), starts, ends), np.searchsorted(starts, offsets)
+    return data.astype(np.uint64), starts, np.flatnonzero(~space & after) + 1, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice of texts, and each text's first word."""
+    symbols, starts, ends, bounds = word_spans(data, offsets)
+    return span_hashes(symbols, starts, ends), bounds
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
