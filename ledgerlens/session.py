@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -46,6 +48,28 @@ def prepare_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(state_root(spark))
 
 
+def checkpointed_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator of a job that takes a DataFrame first and checkpoints what it computes on the way.
+
+    It sees to the checkpoint folder, and each step's shuffle files go as soon as the step has
+    ended, since later steps read its checkpoint and never those files.
+    """
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+    @wraps(job)
+    def run(frame: DataFrame, *args: object, **options: object) -> DataFrame:
+        spark = frame.sparkSession
+        prepare_checkpoints(spark)
+        before = spark.conf.get(cleanup, "false")
+        spark.conf.set(cleanup, "true")
+        try:
+            return job(frame, *args, **options)
+        finally:
+            spark.conf.set(cleanup, before)
+
+    return run
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, under the shared state folder."""
     return f"{state_root(spark)}/{job}/{uuid.uuid4().hex}"
