@@ -9,20 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import prepare_checkpoints
+from ledgerlens.session import checkpointed_job
 
 
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
+@checkpointed_job
 def connected_components(links: DataFrame) -> DataFrame:
     """From links (a, b) to one row (node, component): the smallest node id that can be reached.
 
     Loops and repeated links are allowed; links with a null end are ignored. Nodes without
     links to others have no row. Every round is checkpointed, which cuts its lineage.
     """
-    prepare_checkpoints(links.sparkSession)
     links = (
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
     )

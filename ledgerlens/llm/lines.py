@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.words import BASE, mix, span_hashes
-from ledgerlens.session import new_run_dir, prepare_checkpoints
+from ledgerlens.session import checkpointed_job, new_run_dir
 
 EDITS = 2
 #: Shorter lines, such as closing brackets and short headings, are left alone.
@@ -180,6 +180,7 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return connected_components(links.unionByName(more))
 
 
+@checkpointed_job
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """Per document with lines of at least ``least_chars`` characters: the lines that repeat an earlier one.
 
@@ -189,7 +190,6 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     have no row. Rows with equal ids count as one document; rows without an id come first.
     """
     spark = docs.sparkSession
-    prepare_checkpoints(spark)
     own = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("nth", "line")).where(F.length("line") >= least_chars)
     own = own.withColumn("digest", F.unhex(F.md5("line")))
     # Ids are given once and kept in a table, as they depend on how rows are dealt to tasks.

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import prepare_checkpoints
+from ledgerlens.session import checkpointed_job
 
 #: Documents in one run of the running sum, about.
 RUN_ROWS = 100_000
@@ -63,6 +63,7 @@ def _class_copies(classes: DataFrame) -> DataFrame:
     return classes.groupBy("_source").agg(largest_first.alias("c")).select("_source", F.inline(F.aggregate("c", start, add)["classes"]))
 
 
+@checkpointed_job
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *, seed: int = 0) -> DataFrame:
     """Add ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (words times copies).
 
@@ -70,7 +71,6 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     of its own; null and empty texts have size 0. Equal ids and rows are counted one by one. Input
     columns named like the added ones are replaced. The same rows and seed give the same mix.
     """
-    prepare_checkpoints(docs.sparkSession)
     rows = docs.drop("source_size", "target", "copies", "taken").withColumns({
         "size": F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"),
         "_source": F.struct(F.col(source_col).alias("name")),

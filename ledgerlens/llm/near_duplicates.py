@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
 from ledgerlens.llm.words import BASE, mix, shingle_hashes, shingle_sets, text_slices, word_hashes
-from ledgerlens.session import prepare_checkpoints
+from ledgerlens.session import checkpointed_job
 
 BANDS, ROWS = 24, 5
 BATCHES = (24, 48, 72, 96, 120)
@@ -170,6 +170,7 @@ def _block_links(percent: int, miss: float):
     return of
 
 
+@checkpointed_job
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, shingle_words: int = 5, percent: int = 80, miss: float = 1e-4
 ) -> DataFrame:
@@ -181,7 +182,6 @@ def near_duplicates(
     id are never linked: their component is null and they are kept. Repeated rows get equal
     answers. Other columns are ignored.
     """
-    prepare_checkpoints(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     profiles = (
         rows.select("id", profile(shingle_words)("text").alias("p")).select("id", "p.*").checkpoint()

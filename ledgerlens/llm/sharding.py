@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import prepare_checkpoints
+from ledgerlens.session import checkpointed_job
 
 BITS = 5
 #: Documents in one run, about.
@@ -67,6 +67,7 @@ def _steps(rows: DataFrame, column: str) -> DataFrame:
     return values.select("value", F.floor(rank * (1 << BITS) / F.count("*").over(Window.partitionBy())).cast("int").alias(f"{column}_step"))
 
 
+@checkpointed_job
 def shard_documents(
     docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source"
 ) -> DataFrame:
@@ -75,7 +76,6 @@ def shard_documents(
     Null texts count as empty; null languages and sources sort last. Repeated rows each get a slot
     of their own. Input columns named like the added ones are replaced.
     """
-    prepare_checkpoints(docs.sparkSession)
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.withColumns({
         "size": F.octet_length(text).cast("long") + 1, "text_crc32": F.crc32(F.encode(text, "UTF-8")), "_text": F.xxhash64(text),

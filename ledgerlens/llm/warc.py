@@ -25,7 +25,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import new_run_dir, prepare_checkpoints
+from ledgerlens.session import checkpointed_job, new_run_dir
 
 DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 65_536
@@ -126,6 +126,7 @@ def read_archive(path: str) -> Iterator[dict]:
                 yield row | {"payload_digest": digest, "payload_bytes": size, "refers_to": _id_of(fields["WARC-Refers-To"]), "payload": None}
 
 
+@checkpointed_job
 def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Archive pages in new files under ``folder``; returns rows (path, records), one for each file.
 
@@ -133,7 +134,6 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
     revisits of it. A null payload counts as empty. Rows that repeat the smallest id, and pages
     without an id whose payload no other page has, are responses too.
     """
-    prepare_checkpoints(pages.sparkSession)
     payload = F.encode(F.coalesce(html_col, F.lit("")), "UTF-8")
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload")).withColumn("digest", F.sha1("payload"))
     firsts = rows.groupBy("digest").agg(F.min("page_id").alias("first_id"))
