@@ -23,7 +23,7 @@ BITS = 5
 #: Documents in one run, about.
 RUN_ROWS = 100_000
 #: Equal texts stay whole up to this part of a shard's bytes.
-WHOLE = 0.01
+WHOLE = 0.1
 
 
 def hilbert_index(axes: np.ndarray, bits: int) -> np.ndarray:
