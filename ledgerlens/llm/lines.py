@@ -47,20 +47,21 @@ def line_entries(edits: int):
     def of(texts: pa.Array) -> pa.Array:
         symbols, bounds = _code_points(texts)
         starts, lengths = bounds[:-1], np.diff(bounds)
-        line, bucket, indexed = [], [], []
+        line, begin, end, places, indexed = [], [], [], [], []
         for less in range(edits + 1):
             for nth in range(edits + 1):
                 at, size = _segments(lengths - less, nth, edits + 1)
                 # How far the segment may have moved: no more than the edits before it, or those after it, allow.
                 for moved in range(max(-nth, less - (edits - nth)), min(nth, less + (edits - nth)) + 1):
                     rows = np.flatnonzero((at + moved >= 0) & (at + moved + size <= lengths) & (size > 0))
-                    begin = starts[rows] + at[rows] + moved
-                    content = span_hashes(symbols.astype(np.uint64), begin, begin + size[rows])
-                    place = (lengths[rows] - less).astype(np.uint64) * np.uint64(edits + 1) + np.uint64(nth)
                     line.append(rows)
-                    bucket.append(mix(content ^ (place * BASE)).view(np.int64))
+                    begin.append(starts[rows] + at[rows] + moved)
+                    end.append(begin[-1] + size[rows])
+                    places.append((lengths[rows] - less) * (edits + 1) + nth)
                     indexed.append(np.full(len(rows), less == moved == 0))
-        line, bucket, indexed = map(np.concatenate, (line, bucket, indexed))
+        line, begin, end, places, indexed = map(np.concatenate, (line, begin, end, places, indexed))
+        content = span_hashes(symbols.astype(np.uint64), begin, end)
+        bucket = mix(content ^ (places.astype(np.uint64) * BASE)).view(np.int64)
         order = np.argsort(line, kind="stable")
         ends = np.searchsorted(line[order], np.arange(len(texts) + 1)).astype(np.int32)
         entries = pa.StructArray.from_arrays([pa.array(bucket[order]), pa.array(indexed[order])], ["bucket", "indexed"])
@@ -69,17 +70,20 @@ def line_entries(edits: int):
     return of.asNondeterministic()
 
 
-def character_parity():
-    """Column function: a line to 64 bits, each the parity of how often some characters occur.
+def parities():
+    """Column function: a line to two sets of 64 bits, the parities of how often characters, and pairs of them, occur.
 
-    One edit changes at most two of the bits.
+    One edit changes at most two bits of the first and four of the second.
     """
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("struct<single:bigint, double:bigint>")
     def of(texts: pa.Array) -> pa.Array:
         symbols, bounds = _code_points(texts)
-        bits = np.uint64(1) << (mix(symbols.astype(np.uint64) * BASE) >> np.uint64(58))
-        return pa.array(np.bitwise_xor.reduceat(np.append(bits, np.uint64(0)), bounds[:-1]).view(np.int64))
+        symbols = np.append(symbols.astype(np.uint64), np.uint64(0))
+        single, double = (np.uint64(1) << (mix(x) >> np.uint64(58)) for x in (symbols * BASE, symbols * BASE + np.roll(symbols, -1)))
+        double[bounds[1:] - 1] = 0
+        bits = [np.bitwise_xor.reduceat(x, bounds[:-1]).view(np.int64) for x in (single, double)]
+        return pa.StructArray.from_arrays([pa.array(x) for x in bits], ["single", "double"])
 
     return of
 
@@ -150,19 +154,21 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     Lines are linked by an edit distance of at most ``edits``; the component is the smallest id that
     can be reached. Lines without links have no row.
     """
-    entries = lines.select("id", character_parity()("line").alias("parity"), F.explode(line_entries(edits)("line")).alias("e")).select("id", "parity", "e.*")
+    entries = lines.select("id", F.explode(line_entries(edits)("line")).alias("e")).select("id", "e.*")
     bucket = Window.partitionBy("bucket")
     indexed_id = F.when(F.col("indexed"), F.col("id"))
-    shared = (
+    met = (
         entries.withColumns({"first": F.min(indexed_id).over(bucket), "low": F.min("id").over(bucket), "high": F.max("id").over(bucket)})
         .where("first is not null and low < high").drop("low", "high").distinct().checkpoint()
     )
+    shared = met.join(lines.select("id", parities()("line").alias("parity")), "id").checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
         side = lambda name: lines.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
         return pairs.join(side("b"), "b").join(side("a"), "a").where(_verified(edits)("a_line", "b_line")).select("a", "b").checkpoint()
 
-    alike = lambda x, y: F.bit_count(F.col(x).bitwiseXOR(F.col(y))) <= 2 * edits
+    changed = lambda x, y, bits: F.bit_count(F.col(x)[bits].bitwiseXOR(F.col(y)[bits]))
+    alike = lambda x, y: (changed(x, y, "single") <= 2 * edits) & (changed(x, y, "double") <= 4 * edits)
     first = shared.where("id = first").select("bucket", F.col("parity").alias("first_parity")).distinct()
     led = shared.where("id <> first").join(first, "bucket").where(alike("parity", "first_parity")).select(
         F.least("first", "id").alias("a"), F.greatest("first", "id").alias("b")
