@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import WHITE_SPACE_CLASS, strip_ws
+from ledgerlens.functions.text import strip_ws
 
 # Full English month names, January first.
 MONTH_NAMES = (
@@ -67,7 +67,7 @@ def parse_sheet_month(c: Column | str) -> Column:
     Nothing may stand before or after; 'Aug 2024', 'August-2024' or 'Sheet1' give NULL.
     """
     s = _col(c)
-    pat = f"^(?i)({_FULL}) ([0-9]{{4}})$"
+    pat = f"^(?i)({_FULL}) ([0-9]{{4}})\\z"
     m = F.regexp_extract(s, pat, 1)
     y = F.regexp_extract(s, pat, 2)
     return F.when(s.rlike(pat), _first_of_month(y.try_cast("int"), _month_number(m)))
@@ -78,15 +78,14 @@ def parse_news_date(c: Column | str) -> Column:
 
     Accepted, after trimming Unicode white space, month names in any case and days of one or
     two digits: 'March 5, 2024', 'Mar 5, 2024', '5 March 2024', '05 Mar 2024', '2024-03-05'.
-    Impossible dates and every other form ('05/03/2024', '3 hours ago', 'unknown') give NULL.
+    Impossible dates and every other form ('05/03/2024', 'March  5,  2024', '3 hours ago', 'unknown') give NULL.
     The result for a text depends on that text alone.
     """
     s = strip_ws(c)
-    sp = f"{WHITE_SPACE_CLASS}+"
     name = f"({_FULL}|{_ABBR})"
-    md_y = f"^(?i){name}{sp}([0-9]{{1,2}}),{sp}([0-9]{{4}})$"
-    d_m_y = f"^(?i)([0-9]{{1,2}}){sp}{name}{sp}([0-9]{{4}})$"
-    iso = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+    md_y = f"^(?i){name} ([0-9]{{1,2}}), ([0-9]{{4}})\\z"
+    d_m_y = f"^(?i)([0-9]{{1,2}}) {name} ([0-9]{{4}})\\z"
+    iso = r"^([0-9]{4})-([0-9]{2})-([0-9]{1,2})\z"
 
     def grp(p: str, i: int) -> Column:
         return F.regexp_extract(s, p, i)

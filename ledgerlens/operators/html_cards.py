@@ -85,6 +85,10 @@ class _TreeBuilder(HTMLParser):
         else:
             kids.append(data)
 
+    def handle_comment(self, data):
+        """A comment parts the text before it from the text after it."""
+        self.stack[-1].children.append("")
+
 
 def parse_html(html: str) -> Element:
     b = _TreeBuilder()

@@ -365,104 +365,6 @@ def pooled_isolation_forest(
             out_f.extend(best_f[t])
         yield pd.DataFrame({"tree": np.array(out_t, dtype=np.int32), "h": np.array(out_h, dtype=np.int64), "features": out_f})
 
-    limit = depth_limit(psi)
-    trees = []
-    for _ in range(n_trees):
-        sample = rng.choice(n, size=psi, replace=False) if psi < n else rng.permutation(n)
-        trees.append(fit_tree(x[sample], rng, limit))
-    return trees, psi
-
-
-FLAG_COLUMNS = "anomaly_raw double, anomaly_score int, anomaly_flag string"
-
-
-def isolation_forest_by_key(
-    df: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    features: str = "features",
-    n_trees: int = 100,
-    max_samples: int = 256,
-    seed: int = 42,
-    contamination: float = 0.15,
-    carry: Sequence[str] = (),
-) -> DataFrame:
-    """One forest per key, fitted and scored on that key's rows; returns keys, order and flags.
-
-    ``carry`` columns pass through unchanged, so callers need no join back to the input (the
-    output is still partitioned by the keys, which later per-key windows reuse).
-    """
-    keys = list(keys)
-    carry = [c for c in carry if c not in keys and c != order]
-    schema_fields = [df.schema[k] for k in keys] + [df.schema[order]] + [df.schema[c] for c in carry]
-    key_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema_fields)
-    out_schema = f"{key_ddl}, {FLAG_COLUMNS}"
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        x = np.array(pdf[features].tolist(), dtype=float).reshape(len(pdf), -1)
-        forest, psi = fit_forest_local(x, n_trees, max_samples, seed)
-        raw, score, flag = flag_frame(score_forest(x, forest, psi), contamination)
-        out = pdf[keys + [order] + carry].copy()
-        out["anomaly_raw"] = raw
-        out["anomaly_score"] = score.astype("int32")
-        out["anomaly_flag"] = flag
-        return out
-
-    return df.select(*keys, order, *carry, features).groupBy(*keys).applyInPandas(run, out_schema)
-
-
-def _tree_seed(seed: int, tree: int) -> np.random.Generator:
-    return np.random.default_rng([seed, tree])
-
-
-def pooled_isolation_forest(
-    df: DataFrame,
-    keys: Sequence[str],
-    features: str = "features",
-    n_trees: int = 100,
-    max_samples: int = 256,
-    seed: int = 42,
-    contamination: float = 0.15,
-) -> DataFrame:
-    """One forest over all rows of ``df``; ``keys`` identify a row and seed its sampling."""
-    keys = list(keys)
-    spark = df.sparkSession
-    # The forest makes several passes (count, sampling, scoring, threshold); materialise the
-    # input once in the shared state folder so its upstream plan runs a single time.
-    from ledgerlens.session import new_run_dir
-
-    staged_path = new_run_dir(spark, "pooled_forest_input")
-    df.select(*keys, features).write.parquet(staged_path)
-    df = spark.read.parquet(staged_path)
-    rows = df.select(*keys, features).withColumn(
-        "__h", F.array(*[F.xxhash64(F.lit(seed), F.lit(t), *keys) for t in range(n_trees)])
-    )
-    n_rows = rows.count()
-    psi = min(max_samples, n_rows)
-    if psi == 0:
-        return df.select(*keys).withColumn("anomaly_raw", F.lit(None).cast("double")).withColumn(
-            "anomaly_score", F.lit(None).cast("int")).withColumn("anomaly_flag", F.lit(None).cast("string")).limit(0)
-
-    def local_candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per partition, each tree's psi rows with the smallest hash."""
-        parts = []
-        for pdf in batches:
-            parts.append(pdf)
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        h = np.array(pdf["__h"].tolist(), dtype=np.int64).reshape(len(pdf), n_trees)
-        feats = pdf[features].tolist()
-        out_t, out_h, out_f = [], [], []
-        for t in range(n_trees):
-            col = h[:, t]
-            take = np.argsort(col, kind="stable")[:psi]
-            out_t.extend([t] * len(take))
-            out_h.extend(col[take].tolist())
-            out_f.extend(feats[i] for i in take)
-        yield pd.DataFrame({"tree": np.array(out_t, dtype=np.int32), "h": np.array(out_h, dtype=np.int64), "features": out_f})
-
     limit = depth_limit(psi)
     node_schema = "tree int, node int, feature int, cut double, left int, right int, size int, depth int"
 

@@ -9,7 +9,7 @@ grain, partitioned by entity, where a partition is bounded by the calendar.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,8 +36,8 @@ ORDERED_LABEL_SUFFIX = "PoS based $"
 # Only the first rows of a payment-system sheet are searched for labels.
 PANEL_MAX_ROW = 60
 
-# Upper bound on the rows of the tracked-system rule table, which is read to the driver.
-MAX_TRACKED_SYSTEMS = 1000
+# Sums of two-decimal values below this size are exact in DECIMAL(38, 2), whatever their number.
+LARGEST_EXACT = 1e24
 
 
 def cell(i: int) -> Column:
@@ -312,9 +312,18 @@ def psi_label_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_psi_label_metrics(t.workbook_cells, t.system_labels)
 
 
+def _sum_of_measures(c: Column, over: WindowSpec | None = None) -> Column:
+    total = lambda x: x.over(over) if over else x
+    exact = total(F.try_sum(c.try_cast(T.DecimalType(38, 2)))).cast("double")
+    return F.when(total(F.max(F.abs(c))) < LARGEST_EXACT, exact).otherwise(total(F.sum(c)))
+
+
 def exact_sum(c: Column) -> Column:
-    """Sum of 2-decimal doubles done in DECIMAL, then the nearest double: independent of row order."""
-    return F.sum(c.cast(T.DecimalType(38, 2))).cast("double")
+    """Sum of 2-decimal doubles done in DECIMAL, then the nearest double: independent of row order.
+
+    Where a value is too large for that, as a damaged cell may be, the doubles are summed.
+    """
+    return _sum_of_measures(c)
 
 
 def exact_mean(c: Column) -> Column:
@@ -328,7 +337,7 @@ def share_pct(value: str, partition: list[str], month: str = "report_month") ->
     The measures carry two decimals, so the month total is summed exactly in DECIMAL; a double
     sum would depend on row order and could move a share across a rounding boundary.
     """
-    total = F.sum(F.col(value).cast(T.DecimalType(38, 2))).over(Window.partitionBy(*partition)).cast("double")
+    total = _sum_of_measures(F.col(value), Window.partitionBy(*partition))
     return F.when(
         F.col(month).isNotNull() & F.col(value).isNotNull() & (total != 0),
         round_half_even(F.col(value) * F.lit(100.0) / total),
@@ -341,22 +350,14 @@ PANEL_MASTER_COLUMNS = [
 ]
 
 
-def tracked_systems(labels: DataFrame) -> list[str]:
-    """Names of the tracked systems in key order, read from the fixed label table."""
-    rows = labels.select("system_name", "key_order").limit(MAX_TRACKED_SYSTEMS + 1).collect()
-    if len(rows) > MAX_TRACKED_SYSTEMS:
-        raise ValueError(f"system label table holds more than {MAX_TRACKED_SYSTEMS} rows")
-    return [r.system_name for r in sorted(rows, key=lambda r: (r.key_order, r.system_name))]
-
-
 def densify_panel(files: DataFrame, metrics: DataFrame, labels: DataFrame) -> DataFrame:
     """Six rows per file, one per tracked system, with NULL measures where it was not found.
 
-    The tracked systems come from a fixed rule table of a handful of rows; they are expanded
-    per file with ``explode`` of a literal array, so no join is needed to densify.
+    The rule table of tracked systems is read whole as one array and expanded per file, so no join
+    is needed to densify.
     """
-    names = tracked_systems(labels)
-    grid = files.withColumn("payment_system", F.explode(F.array(*[F.lit(n) for n in names])))
+    systems = labels.agg(F.sort_array(F.collect_list(F.struct("key_order", "system_name")))).scalar()
+    grid = files.select("*", F.explode(systems).alias("_system")).withColumn("payment_system", F.col("_system.system_name")).drop("_system")
     m = metrics.select("path", "payment_system", "volume_mn", "value_cr")
     return grid.join(m, ["path", "payment_system"], "left")
 

@@ -1,19 +1,21 @@
 """News jobs: headlines out of stored listing pages, tagged by a fraud keyword taxonomy.
 
 Only the page parse runs in Python (``mapInPandas``, Arrow batches); tagging, counting and
-date mapping are JVM expressions. The taxonomy is a small rule table turned into one ordered
-``CASE`` expression, so tagging needs neither a join nor a shuffle.
+date mapping are JVM expressions. The taxonomy is a rule table read whole as one ordered array,
+so tagging needs neither a join nor a shuffle.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import parse_news_date
 from ledgerlens.functions.text import url_host
 from ledgerlens.operators.html_cards import CARD_SCHEMA, CardRules, cards_mapper
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import CSV_OPTIONS, Tables
 
 # Label stored with every scraped article.
 SOURCE_LABEL = "inc42"
@@ -21,30 +23,19 @@ SOURCE_LABEL = "inc42"
 # Category given to headlines that match no keyword.
 NOT_FRAUD = "not_fraud"
 
-# Upper bound on the keyword rule table, which is read to the driver to build the CASE.
-MAX_KEYWORDS = 10000
-
 
 def fraud_classifier(keywords: DataFrame, default: str = NOT_FRAUD):
     """Column function: the category of the smallest priority with a keyword in the lower-cased text.
 
-    Keywords match as plain substrings; a NULL text gets the default.
+    Keywords match as written, as plain substrings; a NULL text gets the default. The keyword table,
+    which people keep, is read whole and becomes one constant.
     """
-    rows = (
-        keywords.select("fraud_type", "priority", "keyword").distinct()
-        .limit(MAX_KEYWORDS + 1).collect()
-    )
-    if len(rows) > MAX_KEYWORDS:
-        raise ValueError(f"keyword table holds more than {MAX_KEYWORDS} rows")
-    rules = sorted(rows, key=lambda r: (r.priority, r.fraud_type, r.keyword))
+    rows = keywords.select("priority", "fraud_type", "keyword").distinct().orderBy("priority", "fraud_type", "keyword")
+    rules = F.from_json(F.lit(json.dumps([r.asDict() for r in rows.collect()])), "array<struct<fraud_type:string, keyword:string>>")
 
     def classify(text: Column) -> Column:
-        low = F.lower(text)
-        expr = None
-        for r in rules:
-            cond = F.instr(low, F.lit(r.keyword.lower())) > 0
-            expr = F.when(cond, F.lit(r.fraud_type)) if expr is None else expr.when(cond, F.lit(r.fraud_type))
-        return F.lit(default) if expr is None else expr.otherwise(F.lit(default))
+        matching = F.filter(rules, lambda rule: F.contains(F.lower(text), rule["keyword"]))
+        return F.coalesce(F.get(matching, 0)["fraud_type"], F.lit(default))
 
     return classify
 
@@ -142,10 +133,10 @@ def write_articles(articles: DataFrame, out_dir: str) -> int:
 
     Returns the number of articles written.
     """
-    staged = articles.select(*ARTICLE_COLUMNS)
+    staged = articles.select(*ARTICLE_COLUMNS).persist()
     n = staged.count()
-    if n == 0:
-        return 0
-    staged.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(f"{out_dir}/articles_csv")
-    staged.write.mode("overwrite").json(f"{out_dir}/articles_json")
+    if n:
+        staged.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue="").csv(f"{out_dir}/articles_csv")
+        staged.write.mode("overwrite").json(f"{out_dir}/articles_json")
+    staged.unpersist()
     return n

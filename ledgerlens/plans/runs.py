@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.plans import masters, news
-from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.tables import CSV_OPTIONS, Tables
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ ARTICLE_SCHEMA = T.StructType([
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row; NULL is an empty field."""
-    df.write.mode("overwrite").option("header", True).option("nullValue", "").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS, nullValue="").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -64,7 +64,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Quoted fields may span lines (headlines can hold line breaks).
     """
     return (
-        spark.read.schema(schema).option("header", True).option("nullValue", "").option("multiLine", True).csv(path)
+        spark.read.schema(schema).options(**CSV_OPTIONS, nullValue="", multiLine=True).csv(path)
     )
 
 

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+# Standard CSV: a quote inside a quoted field is doubled, and outer white space is kept.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 WORKBOOK_CELLS = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("entity_code", T.StringType()),

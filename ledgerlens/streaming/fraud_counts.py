@@ -38,7 +38,7 @@ def start_fraud_counts(
     counts = build_monthly_fraud_counts(build_headline_scrape(pages, keywords))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(output_dir)
+        batch.write.mode("overwrite").parquet(output_dir)
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -73,5 +73,5 @@ def streaming_fraud_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the news-page table through the count job in a fresh state folder; final counts."""
     keywords = Tables(spark, tables_dir).fraud_keywords
     return run_fraud_counts(
-        spark, tables_dir, keywords, new_run_dir(spark, "streaming_fraud_counts"), glob="news_pages.parquet"
+        spark, f"{tables_dir}/news_pages.parquet", keywords, new_run_dir(spark, "streaming_fraud_counts")
     )

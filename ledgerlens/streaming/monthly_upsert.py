@@ -81,5 +81,5 @@ def run_monthly_upsert(
 def incremental_monthly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the worksheet-row table through the incremental merge in a fresh state folder."""
     return run_monthly_upsert(
-        spark, tables_dir, new_run_dir(spark, "incremental_monthly_upsert"), glob="workbook_cells.parquet"
+        spark, f"{tables_dir}/workbook_cells.parquet", new_run_dir(spark, "incremental_monthly_upsert")
     )

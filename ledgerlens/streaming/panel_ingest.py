@@ -31,13 +31,15 @@ MASTER_SCHEMA = T.StructType([
 ])
 
 
-def narrow_panel_rows(labels: list[str]):
+def narrow_panel_rows(labels: DataFrame):
+    sheet_labels = labels.agg(F.collect_set("sheet_label")).scalar()
+
     def narrow(batch: DataFrame) -> DataFrame:
         rows = panel_grid(batch)
         needed = (
             F.col("is_active")
             & (F.col("row_idx") <= PANEL_MAX_ROW)
-            & strip_ws(F.get(F.col("cells"), 1)).isin(labels)
+            & F.coalesce(F.array_contains(sheet_labels, strip_ws(F.get(F.col("cells"), 1))), F.lit(False))
         )
         return rows.select(
             *[c for c in WORKBOOK_CELLS.fieldNames() if c != "cells"],
@@ -56,12 +58,11 @@ def run_panel_ingest(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Apply every landed file available now, then return the stored master."""
-    sheet_labels = [r.sheet_label for r in labels.select("sheet_label").limit(1001).collect()]
     staged_schema = T.StructType([f for f in WORKBOOK_CELLS.fields if f.name != "cells"] + [WORKBOOK_CELLS["cells"]])
     q = start_entity_upsert(
         spark,
         cells_stream(spark, source_dir, glob, max_files_per_trigger),
-        narrow_panel_rows(sheet_labels),
+        narrow_panel_rows(labels),
         staged_schema,
         lambda staged: build_payment_systems_master(staged, labels),
         MASTER_SCHEMA,
@@ -75,5 +76,5 @@ def streaming_panel_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the worksheet-row table through the panel ingest in a fresh state folder."""
     labels = Tables(spark, tables_dir).system_labels
     return run_panel_ingest(
-        spark, tables_dir, labels, new_run_dir(spark, "streaming_panel_ingest"), glob="workbook_cells.parquet"
+        spark, f"{tables_dir}/workbook_cells.parquet", labels, new_run_dir(spark, "streaming_panel_ingest")
     )
