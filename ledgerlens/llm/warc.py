@@ -80,7 +80,8 @@ def write_archive(path: str, records: Iterator[bytes]) -> int:
     if not first:
         return 0
     try:
-        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, [r[:SAMPLE_BYTES // 20] for r in first])
+        # Segment lengths are given, as trying out several would take longer than compressing the file's records.
+        dictionary = zstandard.train_dictionary(DICTIONARY_BYTES, [r[:SAMPLE_BYTES // 20] for r in first], k=1000, d=8)
     except zstandard.ZstdError:  # too few records to train on: the file has none
         dictionary = None
     compressor = zstandard.ZstdCompressor(level=3, dict_data=dictionary, write_checksum=True)
