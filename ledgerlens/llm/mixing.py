@@ -13,7 +13,7 @@ many runs as its size needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import checkpointed_job
@@ -63,16 +63,32 @@ def _class_copies(classes: DataFrame) -> DataFrame:
     return classes.groupBy("_source").agg(largest_first.alias("c")).select("_source", F.inline(F.aggregate("c", start, add)["classes"]))
 
 
+def word_count(text: Column) -> Column:
+    """The number of words of a text; 0 for null."""
+    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+
+
+@checkpointed_job
+def mix_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *, seed: int = 0) -> DataFrame:
+    """What :func:`mix_sources` adds, with the id and source but without the texts, which are read only once."""
+    sizes = docs.select(id_col, source_col, word_count(F.col(text_col)).alias("size")).checkpoint()
+    return mix_sources(sizes, id_col, None, source_col, seed=seed)
+
+
 @checkpointed_job
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", *, seed: int = 0) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str | None = "text", source_col: str = "source", *, seed: int = 0
+) -> DataFrame:
     """Add ``size`` (words), ``source_size``, ``target``, ``copies`` and ``taken`` (words times copies).
 
+    Without a ``text_col`` the words are taken from a column ``size`` that ``docs`` has.
+
     ``copies`` says how often the mix takes the document: 0 to 3 times. A null source is a source
     of its own; null and empty texts have size 0. Equal ids and rows are counted one by one. Input
     columns named like the added ones are replaced. The same rows and seed give the same mix.
     """
     rows = docs.drop("source_size", "target", "copies", "taken").withColumns({
-        "size": F.coalesce(F.regexp_count(text_col, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long"),
+        "size": word_count(F.col(text_col)) if text_col else F.col("size"),
         "_source": F.struct(F.col(source_col).alias("name")),
     }).withColumn("_class", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"))
     classes = rows.groupBy("_source", "_class").agg(F.count("*").alias("rows"), F.sum("size").alias("words")).checkpoint()
@@ -107,5 +123,4 @@ def mixed_documents(docs: DataFrame, *, seed: int = 0) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document a mix with source weights 1, 2, 3 takes."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text", "source")
-    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+    return mix_sizes(spark.read.parquet(f"{tables_dir}/documents.parquet")).select("doc_id", "size", "source_size", "target", "taken")
