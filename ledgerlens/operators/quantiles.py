@@ -1,10 +1,8 @@
-"""Exact linearly interpolated percentile of a column without holding the column in one task.
+"""Exact linearly interpolated percentile of a column, with a bounded amount of data on the driver.
 
-Spark's exact ``percentile`` keeps every distinct value in a single aggregation buffer. Here an
-approximate pass (``percentile_approx``, rank error at most n / accuracy) brackets the two order
-statistics the interpolation needs; one aggregate counts the rows below the bracket, and only
-the distinct values inside it, with their counts, are brought back (a few times n / accuracy
-rows at most). If the bracket ever misses, it is widened until it holds both ranks.
+Spark's exact ``percentile`` keeps every distinct value in one aggregation buffer. Here the range of
+the values is cut into even bins, which are counted in one pass; the bin that holds the wanted rank
+becomes the next range, until it holds a single value. A few passes do for any number of rows.
 """
 
 from __future__ import annotations
@@ -15,42 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def exact_percentile(df: DataFrame, column: str, q: float, accuracy: int = 100_000) -> float | None:
+def exact_percentile(df: DataFrame, column: str, q: float, bins: int = 10_000) -> float | None:
     """The q-quantile of the non-NULL values with linear interpolation between order statistics."""
-    values = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
-    n = values.count()
-    if n == 0:
+    v = F.col("v")
+    values = df.select(F.col(column).cast("double").alias("v")).where(v.isNotNull())
+    n, low, high = values.agg(F.count("*"), F.min("v"), F.max("v")).first()
+    if not n:
         return None
-    pos = q * (n - 1)
-    k = int(math.floor(pos))
-    frac = pos - k
-    want_hi = min(k + 1, n - 1)
-    slack = 2.0 * n / accuracy + 1
-    while True:
-        lo_q = max(0.0, (k - slack) / max(n - 1, 1))
-        hi_q = min(1.0, (want_hi + slack) / max(n - 1, 1))
-        b = values.agg(
-            F.percentile_approx("v", [lo_q, hi_q], accuracy).alias("b"), F.min("v").alias("lo"), F.max("v").alias("hi")
-        ).first()
-        lo = b["lo"] if lo_q == 0.0 else b["b"][0]
-        hi = b["hi"] if hi_q == 1.0 else b["b"][1]
-        below = values.filter(F.col("v") < lo).count()
-        inside = (
-            values.filter((F.col("v") >= lo) & (F.col("v") <= hi))
-            .groupBy("v").count().orderBy("v").collect()
+    rank = math.floor(q * (n - 1))
+    below = 0
+    while low < high:
+        nth = F.least(F.floor((v - low) / (high - low) * bins), F.lit(bins - 1))
+        counted = (
+            values.where(v.between(low, high)).groupBy(nth.alias("bin"))
+            .agg(F.count("*").alias("rows"), F.min("v").alias("low"), F.max("v").alias("high")).orderBy("bin").collect()
         )
-        covered = below + sum(r["count"] for r in inside)
-        if below <= k and covered > want_hi:
-            break
-        slack *= 4
-    def at(rank: int) -> float:
-        seen = below
-        for r in inside:
-            seen += r["count"]
-            if rank < seen:
-                return float(r["v"])
-        raise AssertionError("rank outside the bracket")
-
-    a = at(k)
-    b = at(want_hi)
-    return a + frac * (b - a)
+        for found in counted:
+            if below + found.rows > rank:
+                break
+            below += found.rows
+        low, high = found.low, found.high
+    up_to, above = values.agg(F.count_if(v <= low), F.min(F.when(v > low, v))).first()
+    following = low if up_to > rank + 1 or above is None else above
+    return low + (q * (n - 1) - rank) * (following - low)

@@ -1,9 +1,9 @@
 """Analytic queries over the star schema: growth timeline, market share, z-scores, fiscal-year
 summaries, dominance, ticket trend and category shares.
 
-Facts are joined to the dimensions by broadcast (both dimensions are bounded). Every window is
-partitioned by entity (and fiscal year or month), so partitions hold at most one entity's
-months; cross-entity statistics are aggregates joined back, never a window over everything.
+Each analysis is a function of the facts with their calendar columns (``build_*``), which come from
+the landed rows or from a stored warehouse. Windows are partitioned by entity, so a partition holds
+at most one entity's months.
 Decimal measures stay decimal until the last step, so sums and means are exact.
 """
 
@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.operators.ranking import with_position
 from ledgerlens.plans import masters, warehouse
+from ledgerlens.session import new_run_dir
 from ledgerlens.sources.tables import Tables
 
 # Months whose absolute growth z-score exceeds this are flagged.
@@ -23,27 +25,56 @@ Z_THRESHOLD = 1.5
 NO_KNOWN_CAUSE = "Investigate — no known cause"
 
 
-def _inputs(spark: SparkSession, tables_dir: str):
+def build_monthly_facts(f: DataFrame) -> DataFrame:
+    fy = Window.partitionBy("entity_code", "financial_year").orderBy("report_month")
+    return f.select(
+        "entity_code", "report_month", "month_name", "calendar_year", "financial_year",
+        "volume_mn", "value_cr", "banks_live", "volume_mom_pct", "value_mom_pct",
+        "avg_txn_value_rs", "volume_yoy_pct",
+        F.sum("volume_mn").over(fy.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        .cast(T.DecimalType(22, 2)).alias("fy_cumulative_volume_mn"),
+        _rank_desc_nulls_first("volume_mn", ["entity_code", "financial_year"]).alias("volume_rank_in_fy"),
+    )
+
+
+def build_monthly_facts(f: DataFrame) -> DataFrame:
+    return f.select(
+        "entity_code", "report_month", "month_name", "calendar_year", "system_name", "system_category",
+        "volume_mn", "value_cr", "share_of_volume_pct", "share_of_value_pct",
+        _rank_desc_nulls_first("volume_mn", ["entity_code", "report_month"]).alias("volume_rank"),
+    )
+
+
+def monthly_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the monthly fact with their calendar columns, straight from the landed rows."""
+    master = masters.build_upi_monthly_master(Tables(spark, tables_dir).workbook_cells)
+    month = F.col("report_month")
+    return master.select("entity_code", "report_month", *warehouse.calendar_columns(month), *warehouse.monthly_measures())
+
+
+def system_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the payment-system fact with their calendar and system columns, straight from the landed rows."""
     t = Tables(spark, tables_dir)
-    m = masters.build_upi_monthly_master(t.workbook_cells)
-    p = masters.build_payment_systems_master(t.workbook_cells, t.system_labels)
-    dd = warehouse.date_dimension_from_cells(t.workbook_cells)
-    ds = warehouse.build_payment_system_dimension(t.system_labels)
-    return t, m, p, dd, ds
+    month = F.col("report_month")
+    panel = masters.build_payment_systems_master(t.workbook_cells, t.system_labels).where(month.isNotNull())
+    measured = panel.select(
+        "entity_code", "report_month", F.col("payment_system").alias("system_name"),
+        *warehouse.calendar_columns(month), *warehouse.system_measures(),
+    )
+    return measured.join(warehouse.build_payment_system_dimension(t.system_labels), "system_name")
 
 
-def monthly_facts_with_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monthly fact joined with the date dimension (broadcast)."""
-    _, m, _, dd, _ = _inputs(spark, tables_dir)
-    fact = warehouse.build_monthly_fact(m, dd)
-    return fact.join(F.broadcast(dd), "date_id")
+def stored_monthly_facts(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
+    """:func:`monthly_facts` from a stored warehouse."""
+    fact, dates = (warehouse.read_warehouse_table(spark, root, t, version) for t in ("fact_upi_monthly", "dim_date"))
+    return fact.join(F.broadcast(dates), "date_id")
 
 
-def system_facts_with_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The payment-system fact joined with both dimensions (broadcast)."""
-    _, _, p, dd, ds = _inputs(spark, tables_dir)
-    fact = warehouse.build_system_fact(p, dd, ds)
-    return fact.join(F.broadcast(dd), "date_id").join(F.broadcast(ds), "system_id")
+def stored_system_facts(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
+    """:func:`system_facts` from a stored warehouse."""
+    tables = ("fact_payment_systems", "dim_date", "dim_payment_system")
+    fact, dates, systems = (warehouse.read_warehouse_table(spark, root, t, version) for t in tables)
+    return fact.join(F.broadcast(dates), "date_id").join(systems, "system_id")
 
 
 def _rank_desc_nulls_first(value: str, partition: list[str]) -> Column:
@@ -51,9 +82,7 @@ def _rank_desc_nulls_first(value: str, partition: list[str]) -> Column:
     return F.rank().over(w).cast("int")
 
 
-def growth_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per entity and month: measures, calendar and fiscal labels, fiscal-year running volume and rank."""
-    f = monthly_facts_with_dates(spark, tables_dir)
+def build_growth_timeline(f: DataFrame) -> DataFrame:
     fy = Window.partitionBy("entity_code", "financial_year").orderBy("report_month")
     return f.select(
         "entity_code", "report_month", "month_name", "calendar_year", "financial_year",
@@ -65,9 +94,12 @@ def growth_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def market_share_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per entity, month and system: measures and shares with the system's volume rank in the month."""
-    f = system_facts_with_dims(spark, tables_dir)
+def growth_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity and month: measures, calendar and fiscal labels, fiscal-year running volume and rank."""
+    return build_growth_timeline(monthly_facts(spark, tables_dir))
+
+
+def build_market_share_ranking(f: DataFrame) -> DataFrame:
     return f.select(
         "entity_code", "report_month", "month_name", "calendar_year", "system_name", "system_category",
         "volume_mn", "value_cr", "share_of_volume_pct", "share_of_value_pct",
@@ -75,25 +107,28 @@ def market_share_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _growth_stats(df: DataFrame) -> DataFrame:
-    """Per entity, the mean (exact decimal sum over the count) and sample deviation of growth."""
-    g = F.col("volume_mom_pct")
-    return df.groupBy("entity_code").agg(
-        (F.sum(g).cast("double") / F.count(g)).alias("avg_growth"),
-        F.stddev_samp(g.cast("double")).alias("stddev_growth"),
-    )
+def market_share_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity, month and system: measures and shares with the system's volume rank in the month."""
+    return build_market_share_ranking(system_facts(spark, tables_dir))
+
+
+def _with_growth_stats(months: DataFrame) -> DataFrame:
+    """Add each entity's mean growth (exact decimal sum over the count) and its sample deviation."""
+    g, own = F.col("volume_mom_pct"), Window.partitionBy("entity_code")
+    return months.withColumns({
+        "avg_growth": F.sum(g).over(own).cast("double") / F.count(g).over(own),
+        "stddev_growth": F.stddev_samp(g.cast("double")).over(own),
+    })
 
 
 def _z(value: Column, mean: Column, sd: Column) -> Column:
     return F.when(sd.isNotNull() & (sd != 0), (value.cast("double") - mean) / sd)
 
 
-def zscore_growth_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per entity, months whose growth lies more than 1.5 sample deviations from the mean."""
-    f = monthly_facts_with_dates(spark, tables_dir).filter(F.col("volume_mom_pct").isNotNull())
-    stats = _growth_stats(f)
+def build_zscore_growth_flags(f: DataFrame) -> DataFrame:
+    f = f.filter(F.col("volume_mom_pct").isNotNull())
     z = _z(F.col("volume_mom_pct"), F.col("avg_growth"), F.col("stddev_growth"))
-    return f.join(stats, "entity_code").select(
+    return _with_growth_stats(f).select(
         "entity_code", "report_month", "month_name", "calendar_year", "volume_mn", "volume_mom_pct",
         "avg_growth", "stddev_growth",
         F.round(z, 2).alias("z_score"),
@@ -101,16 +136,23 @@ def zscore_growth_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def window_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per entity and month, the growth z-score against the whole series, months without growth kept."""
-    f = monthly_facts_with_dates(spark, tables_dir)
-    stats = _growth_stats(f)
+def zscore_growth_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity, months whose growth lies more than 1.5 sample deviations from the mean."""
+    return build_zscore_growth_flags(monthly_facts(spark, tables_dir))
+
+
+def build_window_zscore(f: DataFrame) -> DataFrame:
     z = _z(F.col("volume_mom_pct"), F.col("avg_growth"), F.col("stddev_growth"))
-    return f.join(stats, "entity_code").select(
+    return _with_growth_stats(f).select(
         "entity_code", "report_month", "volume_mn", "volume_mom_pct", F.round(z, 2).alias("z_score")
     )
 
 
+def window_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity and month, the growth z-score against the whole series, months without growth kept."""
+    return build_window_zscore(monthly_facts(spark, tables_dir))
+
+
 def zscore_flag_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months flagged by the z-score rule, marked spike or dip and explained by known events."""
     flags = zscore_growth_flags(spark, tables_dir).filter(F.col("anomaly_flag") == "ANOMALY")
@@ -123,9 +165,7 @@ def zscore_flag_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def fiscal_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per entity and fiscal year: totals, mean, peak, trough, range, mean ticket, banks and growth."""
-    f = monthly_facts_with_dates(spark, tables_dir)
+def build_fiscal_year_summary(f: DataFrame) -> DataFrame:
     v = F.col("volume_mn")
     agg = f.groupBy("entity_code", "financial_year").agg(
         F.count(F.lit(1)).alias("months_count"),
@@ -147,9 +187,12 @@ def fiscal_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def upi_dominance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per entity and month, one wide row: UPI volume and shares, NEFT and IMPS volume, RTGS value."""
-    f = system_facts_with_dims(spark, tables_dir)
+def fiscal_year_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity and fiscal year: totals, mean, peak, trough, range, mean ticket, banks and growth."""
+    return build_fiscal_year_summary(monthly_facts(spark, tables_dir))
+
+
+def build_upi_dominance_trend(f: DataFrame) -> DataFrame:
     s = F.col("system_name")
 
     def pick(system: str, col: str) -> Column:
@@ -167,9 +210,12 @@ def upi_dominance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def ticket_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per entity and month: average ticket, its three-month moving average and change from the start."""
-    f = monthly_facts_with_dates(spark, tables_dir)
+def upi_dominance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity and month, one wide row: UPI volume and shares, NEFT and IMPS volume, RTGS value."""
+    return build_upi_dominance_trend(system_facts(spark, tables_dir))
+
+
+def build_ticket_trend(f: DataFrame) -> DataFrame:
     w = Window.partitionBy("entity_code").orderBy("report_month")
     t = F.col("avg_txn_value_rs")
     rolling = F.round(F.avg(t).over(w.rowsBetween(-2, 0)), 2).cast("double")
@@ -181,24 +227,72 @@ def ticket_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def fiscal_year_entity_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per fiscal year, entities ranked by total volume across their months in that year."""
-    f = monthly_facts_with_dates(spark, tables_dir)
+def ticket_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity and month: average ticket, its three-month moving average and change from the start."""
+    return build_ticket_trend(monthly_facts(spark, tables_dir))
+
+
+def build_fiscal_year_entity_rank(f: DataFrame) -> DataFrame:
     agg = f.groupBy("financial_year", "entity_code").agg(
         F.count(F.lit(1)).alias("months_count"),
         F.sum("volume_mn").cast(T.DecimalType(22, 2)).alias("total_volume_mn"),
     )
-    return agg.select(
-        "financial_year", "entity_code", "months_count", "total_volume_mn",
-        _rank_desc_nulls_first("total_volume_mn", ["financial_year"]).alias("volume_rank"),
-    )
+    # A year has all entities, so the rank is not a plain window over it.
+    return with_position(agg, ["financial_year"], [F.col("total_volume_mn").desc_nulls_first()], "volume_rank", ties=True)
 
 
-def category_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per entity, month and system category: summed shares and volume."""
-    f = system_facts_with_dims(spark, tables_dir)
+def fiscal_year_entity_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per fiscal year, entities ranked by total volume across their months in that year."""
+    return build_fiscal_year_entity_rank(monthly_facts(spark, tables_dir))
+
+
+def build_category_share_trend(f: DataFrame) -> DataFrame:
     return f.groupBy("entity_code", "report_month", "system_category").agg(
         F.sum("volume_mn").cast(T.DecimalType(22, 2)).alias("volume_mn"),
         F.sum("share_of_volume_pct").cast(T.DecimalType(16, 2)).alias("volume_share_pct"),
         F.sum("share_of_value_pct").cast(T.DecimalType(16, 2)).alias("value_share_pct"),
     )
+
+
+def category_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity, month and system category: summed shares and volume."""
+    return build_category_share_trend(system_facts(spark, tables_dir))
+
+
+ANALYSES = {
+    "growth_timeline": (build_growth_timeline, stored_monthly_facts),
+    "market_share_ranking": (build_market_share_ranking, stored_system_facts),
+    "zscore_growth_flags": (build_zscore_growth_flags, stored_monthly_facts),
+    "fiscal_year_summary": (build_fiscal_year_summary, stored_monthly_facts),
+    "upi_dominance_trend": (build_upi_dominance_trend, stored_system_facts),
+    "ticket_trend": (build_ticket_trend, stored_monthly_facts),
+    "window_zscore": (build_window_zscore, stored_monthly_facts),
+}
+
+
+def run_analyses(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Run the standard analyses on one version of a stored warehouse and store each result as a table.
+
+    Results replace those of the last run under ``out_dir``. Returns one row per analysis with its
+    row count, number of entities, and first and last period.
+    """
+    version = warehouse.current_version(spark, root)
+    summary = None
+    for name, (build, facts) in ANALYSES.items():
+        path = f"{out_dir}/{name}"
+        build(facts(spark, root, version)).write.mode("overwrite").parquet(path)
+        stored = spark.read.parquet(path)
+        period = F.col("report_month" if "report_month" in stored.columns else "financial_year").cast("string")
+        row = stored.agg(
+            F.count("*").alias("row_count"), F.count_distinct("entity_code").alias("entity_count"),
+            F.min(period).alias("first_period"), F.max(period).alias("last_period"),
+        ).select(F.lit(name).alias("analysis"), "*")
+        summary = row if summary is None else summary.unionByName(row)
+    return summary
+
+
+def warehouse_analytics_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a warehouse of its own, then run and store the standard analyses on it."""
+    root = new_run_dir(spark, "warehouse")
+    warehouse.run_warehouse_refresh(spark, tables_dir, root)
+    return run_analyses(spark, root, f"{root}/analyses")

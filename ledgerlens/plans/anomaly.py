@@ -18,7 +18,9 @@ from ledgerlens.operators.isolation_forest import isolation_forest_by_key, poole
 from ledgerlens.plans import analytics
 from ledgerlens.plans.analytics import NO_KNOWN_CAUSE
 from ledgerlens.plans.masters import exact_mean
-from ledgerlens.sources.tables import Tables
+from ledgerlens.plans.warehouse import load_table
+from ledgerlens.session import new_run_dir
+from ledgerlens.sources.tables import CSV_OPTIONS, Tables
 
 log = logging.getLogger(__name__)
 
@@ -80,25 +82,18 @@ def scaled_features_by_entity(features: DataFrame, keys=("entity_code",), carry=
     return features.select(*keys, *carry, "report_month", F.array(*scaled).alias("features"))
 
 
-def build_feature_scaling(features: DataFrame, keys=("entity_code",), carry=()) -> DataFrame:
-    """Standardise each feature by the group's mean and population deviation; a constant feature is 0.
-
-    Statistics are one aggregate per group, joined back on the group keys. This is the form for
-    few, large groups (all rows pooled): the aggregate is partial and the joined side is tiny.
-    """
-    keys = list(keys)
-    stats = features.groupBy(*keys).agg(
-        *[F.avg(c).alias(f"__m_{c}") for c in FEATURES],
-        *[F.stddev_pop(c).alias(f"__s_{c}") for c in FEATURES],
-        *[(F.max(c) == F.min(c)).alias(f"__k_{c}") for c in FEATURES],
-    )
-    scaled = [
-        F.when(F.col(f"__k_{c}") | (F.col(f"__s_{c}") == 0), F.lit(0.0)).otherwise(
-            (F.col(c) - F.col(f"__m_{c}")) / F.col(f"__s_{c}")
-        )
+def pooled_scaled_features(features: DataFrame, carry=()) -> DataFrame:
+    """Standardisation over all rows together; a constant feature is 0."""
+    stats = features.agg(F.struct(*(
+        F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("sd"), (F.max(c) == F.min(c)).alias("constant")).alias(c)
         for c in FEATURES
-    ]
-    return features.join(stats, keys).select(*keys, *carry, "report_month", F.array(*scaled).alias("features"))
+    ))).scalar()
+
+    def scaled(c: str) -> Column:
+        of = F.col("_stats")[c]
+        return F.when(of["constant"] | (of["sd"] == 0), F.lit(0.0)).otherwise((F.col(c) - of["mean"]) / of["sd"])
+
+    return features.withColumn("_stats", stats).select(*carry, "report_month", F.array(*map(scaled, FEATURES)).alias("features"))
 
 
 def feature_scaling(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,9 +125,7 @@ def isolation_forest_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pooled_isolation_forest_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One forest over all entities' model months, standardised over all rows together."""
-    feats = anomaly_features(spark, tables_dir).withColumn("__all", F.lit(1))
-    scaled = build_feature_scaling(feats, keys=["__all"], carry=["entity_code"])
-    return _pooled(scaled.drop("__all"))
+    return _pooled(pooled_scaled_features(anomaly_features(spark, tables_dir), carry=["entity_code"]))
 
 
 def _pooled(scaled: DataFrame) -> DataFrame:
@@ -227,24 +220,25 @@ def build_detection_results(features: DataFrame) -> DataFrame:
     return scored_months(features).select(*RESULT_COLUMNS)
 
 
-def run_anomaly_detection(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The anomaly job end to end: features from the warehouse, forest, report, stored results.
+def run_anomaly_detection(spark: SparkSession, root: str, events: DataFrame, out_dir: str) -> DataFrame:
+    """Score the months of a stored warehouse; write the results and the report of flagged months.
 
-    Results are written once as a Parquet table and read back, so the report, the chart series
-    and the CSV all come from the same scored rows without recomputing the forest.
+    Both are written under ``out_dir``, a new folder, as Parquet tables and as CSV. The report and
+    the CSV files come from the stored results, so the forest runs once.
     """
-    from ledgerlens.plans.warehouse import warehouse_root
-
-    root = out_dir or warehouse_root(spark, None) + "/anomaly"
-    results = build_detection_results(anomaly_features(spark, tables_dir))
-    results.write.mode("overwrite").parquet(f"{root}/anomaly_results")
-    stored = spark.read.parquet(f"{root}/anomaly_results")
-    stored.write.mode("overwrite").option("header", True).csv(f"{root}/anomaly_results_csv")
-    n = stored.filter(F.col("anomaly_flag") == "ANOMALY").count()
-    log.info("anomaly detection: %d flagged months", n)
-    return stored
+    timeline = analytics.build_growth_timeline(analytics.stored_monthly_facts(spark, root))
+    build_detection_results(build_anomaly_features(timeline)).write.parquet(f"{out_dir}/anomaly_results")
+    results = spark.read.parquet(f"{out_dir}/anomaly_results")
+    report_from_scored(results, events).write.parquet(f"{out_dir}/anomaly_report")
+    report = spark.read.parquet(f"{out_dir}/anomaly_report")
+    for name, table in (("anomaly_results", results), ("anomaly_report", report)):
+        table.write.options(**CSV_OPTIONS).csv(f"{out_dir}/{name}_csv")
+    log.info("anomaly detection: %d flagged months", report.count())
+    return results
 
 
 def anomaly_detection_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """End to end: build features, score with the forest, store results as a table and a CSV."""
-    return run_anomaly_detection(spark, tables_dir)
+    """Load the monthly fact into a warehouse of its own, then score, report and store its months."""
+    root = new_run_dir(spark, "warehouse")
+    load_table(spark, tables_dir, "fact_upi_monthly", root)
+    return run_anomaly_detection(spark, root, Tables(spark, tables_dir).known_events, f"{root}/anomalies")

@@ -500,7 +500,8 @@ def peer_month_zscore(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("peer_sd").isNotNull() & (F.col("peer_sd") != 0),
         round_half_even((F.col("volume_mom_pct") - F.col("peer_mean")) / F.col("peer_sd")),
     )
-    return m.join(stats, "report_month").select(
+    # The calendar bounds the number of months.
+    return m.join(F.broadcast(stats), "report_month").select(
         "entity_code", "report_month", "volume_mom_pct", "n_peers", "peer_mean", "peer_sd", z.alias("peer_z")
     )
 

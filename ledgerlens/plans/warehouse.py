@@ -1,15 +1,14 @@
 """Star-schema load: two dimensions, three facts, integrity checks and a versioned refresh.
 
 The date dimension holds one row per observed month, so it is bounded by the calendar and is
-joined by broadcast; the system dimension is a fixed rule table. Facts keep the grain of the
-masters and are keyed by a 64-bit hash of their natural key, which is the same on every run.
+joined by broadcast; the system dimension is a rule table. Facts keep the grain of the
+masters and have ids made from their natural key, which are the same on every run.
 Constraint checks replace database constraints: each rule is an aggregate or an anti-join
 that counts violating rows, and the refresh writes nothing unless every count is zero.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 
@@ -19,6 +18,7 @@ from pyspark.sql import types as T
 
 from ledgerlens.functions.dates import calendar_year, financial_year, fiscal_month, fiscal_quarter, month_name
 from ledgerlens.plans import masters
+from ledgerlens.session import new_run_dir
 from ledgerlens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -30,9 +30,33 @@ def _dec(c: str, p: int, s: int) -> Column:
     return F.when(~F.isnan(x), x).cast(T.DecimalType(p, s)).alias(c)
 
 
+def with_ids(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Add a BIGINT ``id`` made from the key columns, unique also where two keys have equal hashes.
+
+    The hash leaves its last three bits to tell up to eight such keys apart.
+    """
+    alike = Window.partitionBy("_hash").orderBy(*key)
+    return (
+        rows.withColumn("_hash", F.xxhash64(*key).bitwiseAND(F.lit(-8)))
+        .withColumn("id", F.col("_hash") + F.row_number().over(alike) - 1).drop("_hash")
+    )
+
+
 # ---------------------------------------------------------------- dimensions
 
 
+def calendar_columns(month: Column) -> list[Column]:
+    """The date dimension's columns that follow from the month itself."""
+    return [
+        F.month(month).cast("smallint").alias("month_num"),
+        month_name(month).alias("month_name"),
+        fiscal_quarter(month).cast("smallint").alias("quarter"),
+        calendar_year(month).cast("smallint").alias("calendar_year"),
+        financial_year(month).alias("financial_year"),
+        fiscal_month(month).cast("smallint").alias("fy_month_num"),
+    ]
+
+
 def build_date_dimension(*masters_: DataFrame) -> DataFrame:
     """One row per distinct observed month of the masters, keyed 1.. in month order.
 
@@ -44,16 +68,10 @@ def build_date_dimension(*masters_: DataFrame) -> DataFrame:
         part = m.select("report_month").filter(F.col("report_month").isNotNull())
         months = part if months is None else months.unionByName(part)
     months = months.distinct()
-    d = F.col("report_month")
     return months.select(
         F.row_number().over(Window.orderBy("report_month")).cast("int").alias("date_id"),
-        d.alias("report_month"),
-        F.month(d).cast("smallint").alias("month_num"),
-        month_name(d).alias("month_name"),
-        fiscal_quarter(d).cast("smallint").alias("quarter"),
-        calendar_year(d).cast("smallint").alias("calendar_year"),
-        financial_year(d).alias("financial_year"),
-        fiscal_month(d).cast("smallint").alias("fy_month_num"),
+        "report_month",
+        *calendar_columns(F.col("report_month")),
     )
 
 
@@ -97,6 +115,29 @@ def payment_system_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- facts
 
 
+def monthly_measures() -> list[Column]:
+    """The monthly master's measures as the fact stores them."""
+    return [
+        F.col("banks_live"),
+        _dec("volume_mn", 12, 2),
+        _dec("value_cr", 15, 2),
+        _dec("volume_mom_pct", 8, 2),
+        _dec("value_mom_pct", 8, 2),
+        _dec("avg_txn_value_rs", 10, 2),
+        _dec("volume_yoy_pct", 8, 2),
+    ]
+
+
+def system_measures() -> list[Column]:
+    """The payment-system master's measures as the fact stores them."""
+    return [
+        _dec("volume_mn", 12, 2),
+        _dec("value_cr", 15, 2),
+        _dec("share_of_volume_pct", 6, 2),
+        _dec("share_of_value_pct", 6, 2),
+    ]
+
+
 def build_monthly_fact(master: DataFrame, dim_date: DataFrame) -> DataFrame:
     """Monthly fact: master rows keyed to the date dimension, measures as decimals.
 
@@ -110,30 +151,19 @@ def build_monthly_fact(master: DataFrame, dim_date: DataFrame) -> DataFrame:
         .otherwise(F.col("date_id"))
         .cast("int"),
     )
-    return checked.select(
-        F.xxhash64("entity_code", "report_month").alias("id"),
-        "entity_code",
-        "date_id",
-        "banks_live",
-        _dec("volume_mn", 12, 2),
-        _dec("value_cr", 15, 2),
-        _dec("volume_mom_pct", 8, 2),
-        _dec("value_mom_pct", 8, 2),
-        _dec("avg_txn_value_rs", 10, 2),
-        _dec("volume_yoy_pct", 8, 2),
-        F.localtimestamp().alias("created_at"),
+    return with_ids(checked, ["entity_code", "report_month"]).select(
+        "id", "entity_code", "date_id", *monthly_measures(), F.localtimestamp().alias("created_at")
     )
 
 
 def monthly_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monthly fact table, one row per monthly master row."""
-    cells = Tables(spark, tables_dir).workbook_cells
-    return build_monthly_fact(masters.build_upi_monthly_master(cells), date_dimension_from_cells(cells))
+    """Load the monthly fact table, one row per monthly master row, into a warehouse of its own."""
+    return load_table(spark, tables_dir, "fact_upi_monthly", new_run_dir(spark, "warehouse"))
 
 
 def _system_keys(panel: DataFrame, dim_date: DataFrame, dim_system: DataFrame) -> DataFrame:
     dates = F.broadcast(dim_date.select("report_month", "date_id"))
-    systems = F.broadcast(dim_system.select(F.col("system_name").alias("payment_system"), "system_id"))
+    systems = dim_system.select(F.col("system_name").alias("payment_system"), "system_id")
     return panel.join(dates, "report_month", "left").join(systems, "payment_system", "left")
 
 
@@ -148,15 +178,12 @@ def build_system_fact(panel: DataFrame, dim_date: DataFrame, dim_system: DataFra
             F.count_if(F.col("system_id").isNull()).alias("dropped_no_system"),
         )
     keyed = keyed.filter(F.col("date_id").isNotNull() & F.col("system_id").isNotNull())
-    return keyed.select(
-        F.xxhash64("entity_code", "date_id", "system_id").alias("id"),
+    return with_ids(keyed, ["entity_code", "report_month", "payment_system"]).select(
+        "id",
         "entity_code",
         F.col("date_id").cast("int").alias("date_id"),
         F.col("system_id").cast("int").alias("system_id"),
-        _dec("volume_mn", 12, 2),
-        _dec("value_cr", 15, 2),
-        _dec("share_of_volume_pct", 6, 2),
-        _dec("share_of_value_pct", 6, 2),
+        *system_measures(),
         F.localtimestamp().alias("created_at"),
     )
 
@@ -177,20 +204,18 @@ def build_panel_orphans(panel: DataFrame, dim_date: DataFrame, dim_system: DataF
 
 def _panel_inputs(spark: SparkSession, tables_dir: str):
     t = Tables(spark, tables_dir)
-    m = masters.build_upi_monthly_master(t.workbook_cells)
     p = masters.build_payment_systems_master(t.workbook_cells, t.system_labels)
-    return m, p, date_dimension_from_cells(t.workbook_cells), build_payment_system_dimension(t.system_labels)
+    return p, date_dimension_from_cells(t.workbook_cells), build_payment_system_dimension(t.system_labels)
 
 
 def system_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The payment-system fact: master rows keyed to both dimensions; unmatched rows dropped."""
-    _, p, dd, ds = _panel_inputs(spark, tables_dir)
-    return build_system_fact(p, dd, ds)
+    """Load the payment-system fact, master rows keyed to both dimensions, into a warehouse of its own."""
+    return load_table(spark, tables_dir, "fact_payment_systems", new_run_dir(spark, "warehouse"))
 
 
 def panel_orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Master rows the system fact drops for lack of a month or system key, with the reason."""
-    _, p, dd, ds = _panel_inputs(spark, tables_dir)
+    p, dd, ds = _panel_inputs(spark, tables_dir)
     return build_panel_orphans(p, dd, ds)
 
 
@@ -200,8 +225,8 @@ def build_news_fact(articles: DataFrame, dim_date: DataFrame) -> DataFrame:
 
     dates = F.broadcast(dim_date.select(F.col("report_month").alias("__m"), "date_id"))
     keyed = articles.withColumn("__m", parse_news_date("date")).join(dates, "__m", "left")
-    return keyed.select(
-        F.xxhash64("page_id", "card_no").alias("id"),
+    return with_ids(keyed, ["page_id", "card_no"]).select(
+        "id",
         "page_id",
         "card_no",
         F.col("date_id").cast("int").alias("date_id"),
@@ -215,11 +240,8 @@ def build_news_fact(articles: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 
 def news_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The news fact table: scraped headlines keyed to the date dimension where possible."""
-    from ledgerlens.plans import news
-
-    dd = date_dimension_from_cells(Tables(spark, tables_dir).workbook_cells)
-    return build_news_fact(news.news_headline_scrape(spark, tables_dir), dd)
+    """Load the news fact, headlines keyed to the date dimension where possible, into a warehouse of its own."""
+    return load_table(spark, tables_dir, "fact_news_sentiment", new_run_dir(spark, "warehouse"))
 
 
 # ---------------------------------------------------------------- integrity
@@ -293,9 +315,11 @@ def build_integrity_checks(spark: SparkSession, tables: dict[str, DataFrame]) ->
         if child not in tables or parent not in tables:
             continue
         keys = tables[parent].select(F.col(pcol).alias("__k")).distinct()
-        orphans = tables[child].filter(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("__k"), "left_anti")
+        # Counted by key first, as few keys share all rows.
+        used = tables[child].filter(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n"))
+        orphans = used.join(keys, F.col(col) == F.col("__k"), "left_anti")
         parts.append(
-            orphans.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
                 F.lit(child).alias("table_name"), F.lit("fk").alias("rule"), F.lit(col).alias("column_list"),
                 "violations",
             )
@@ -306,15 +330,17 @@ def build_integrity_checks(spark: SparkSession, tables: dict[str, DataFrame]) ->
     return out
 
 
-def build_warehouse(spark: SparkSession, tables_dir: str, observation=None) -> dict[str, DataFrame]:
-    """The five warehouse tables as lazy plans over the same inputs."""
+def build_warehouse(
+    spark: SparkSession, tables_dir: str, observation=None, dimensions: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """The five warehouse tables as lazy plans over the same inputs; ``dimensions`` replace those built here."""
     from ledgerlens.plans import news
 
     t = Tables(spark, tables_dir)
     m = masters.build_upi_monthly_master(t.workbook_cells)
     p = masters.build_payment_systems_master(t.workbook_cells, t.system_labels)
-    dd = date_dimension_from_cells(t.workbook_cells)
-    ds = build_payment_system_dimension(t.system_labels)
+    built = {"dim_date": date_dimension_from_cells(t.workbook_cells), "dim_payment_system": build_payment_system_dimension(t.system_labels)}
+    dd, ds = (built | (dimensions or {})).values()
     from ledgerlens.sources.tables import read_table_or_empty
 
     pages = read_table_or_empty(spark, tables_dir, "news_pages")
@@ -341,57 +367,65 @@ def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str)
 def integrity_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Constraint checks over the five warehouse tables, with a violation count per rule.
 
-    The rules read each table's plan several times; Spark reuses the shared shuffle stages
-    across the rules of one query, so the tables are not staged first (the refresh, which
-    writes them anyway, checks the written copies).
+    The rules read every table several times, so the tables are written once first.
     """
-    return build_integrity_checks(spark, build_warehouse(spark, tables_dir))
+    staged = stage_tables(spark, build_warehouse(spark, tables_dir), new_run_dir(spark, "integrity_checks"))
+    return build_integrity_checks(spark, staged)
+
+
+def require_integrity(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
+    """Raise if any constraint over the tables is violated."""
+    bad = build_integrity_checks(spark, tables).filter(F.col("violations") > 0).collect()
+    if bad:
+        raise ValueError(f"warehouse load rejected, integrity violations: {[r.asDict() for r in bad]}")
 
 
 # ---------------------------------------------------------------- refresh
 
 
 WAREHOUSE_TABLES = ["dim_date", "dim_payment_system", "fact_upi_monthly", "fact_payment_systems", "fact_news_sentiment"]
-CURRENT_POINTER = "_current_version.json"
+DIMENSIONS = ["dim_date", "dim_payment_system"]
+PUBLISHED = "_published"
 
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
 
+def _published(spark: SparkSession, root: str) -> list[str]:
+    """Names of the published versions' marker files, newest first."""
+    fs, folder = _fs(spark, f"{root}/{PUBLISHED}")
+    return sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
 
-def _write_pointer(spark: SparkSession, root: str, version: str) -> None:
-    """Repoint readers to a version by replacing one small file (write-then-rename)."""
-    fs, _, jvm = _fs(spark, root)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{root}/_tmp_pointer_{version}.json")
-    final = jvm.org.apache.hadoop.fs.Path(f"{root}/{CURRENT_POINTER}")
-    out = fs.create(tmp, True)
-    out.write(bytearray(json.dumps({"version": version}).encode("utf-8")))
-    out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(tmp, final)
+
+def _publish(spark: SparkSession, root: str, version: str) -> None:
+    """Make a written version the current one.
+
+    This creates one empty, numbered file and changes none, so a stop at any point leaves readers
+    with either the version before or the new one.
+    """
+    number = int(next(iter(_published(spark, root)), "0").partition("-")[0]) + 1
+    fs, marker = _fs(spark, f"{root}/{PUBLISHED}/{number:09d}-{version}")
+    fs.createNewFile(marker)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    fs, _, jvm = _fs(spark, root)
-    final = jvm.org.apache.hadoop.fs.Path(f"{root}/{CURRENT_POINTER}")
-    if not fs.exists(final):
-        return None
-    stream = fs.open(final)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    text = reader.readLine()
-    reader.close()
-    return json.loads(text)["version"]
+    """The newest published version, or None in a new warehouse."""
+    return next(iter(_published(spark, root)), None)
+
 
+def read_warehouse_table(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
+    """Read a warehouse table as of a version from :func:`current_version`, by default the newest.
 
-def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read a warehouse table at the version the pointer names."""
-    version = current_version(spark, root)
-    if version is None:
-        raise FileNotFoundError(f"no warehouse version under {root}")
-    return spark.read.parquet(f"{root}/version={version}/{name}")
+    A version may replace only some tables; the others are those of the versions before it.
+    """
+    for published in _published(spark, root):
+        fs, folder = _fs(spark, f"{root}/version={published.partition('-')[2]}/{name}")
+        if (version is None or published <= version) and fs.exists(folder):
+            return spark.read.parquet(folder.toString())
+    raise FileNotFoundError(f"no published {name} under {root}")
 
 
 def warehouse_root(spark: SparkSession, root: str | None) -> str:
@@ -400,11 +434,30 @@ def warehouse_root(spark: SparkSession, root: str | None) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/ledgerlens_warehouse"
 
 
+def load_table(spark: SparkSession, tables_dir: str, name: str, root: str | None = None) -> DataFrame:
+    """Build, validate and publish one fact table; the others stay as they are. Returns the stored table.
+
+    Rows are keyed to the stored dimensions; a new warehouse gets its dimensions first. Months or
+    systems that are new since then need :func:`run_warehouse_refresh`.
+    """
+    root = warehouse_root(spark, root)
+    stored = {d: read_warehouse_table(spark, root, d) for d in DIMENSIONS} if current_version(spark, root) else {}
+    folder = uuid.uuid4().hex
+    if not stored:
+        built = build_warehouse(spark, tables_dir)
+        stored = stage_tables(spark, {d: built[d] for d in DIMENSIONS}, f"{root}/version={folder}")
+    fact = build_warehouse(spark, tables_dir, dimensions=stored)[name]
+    staged = stage_tables(spark, {name: fact}, f"{root}/version={folder}")
+    require_integrity(spark, stored | staged)
+    _publish(spark, root, folder)
+    return staged[name]
+
+
 def run_warehouse_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Build all five tables, validate them, then publish them together as one new version.
 
-    The tables are written under ``version=<id>/`` and become visible only when the pointer
-    file is replaced, after all five are written and every integrity count is zero; a failure
+    The tables are written under ``version=<id>/`` and become visible only when the version is
+    published, after all five are written and every integrity count is zero; a failure
     before that leaves the previous version in place. Returns the row count of each table.
     """
     from pyspark.sql import Observation
@@ -416,11 +469,8 @@ def run_warehouse_refresh(spark: SparkSession, tables_dir: str, root: str | None
     d = dropped.get
     log.info("system fact: %d master rows dropped for a missing month key, %d for a missing system key",
              d.get("dropped_no_month", 0), d.get("dropped_no_system", 0))
-    checks = build_integrity_checks(spark, staged)
-    bad = checks.filter(F.col("violations") > 0).collect()
-    if bad:
-        raise ValueError(f"warehouse refresh rejected, integrity violations: {[r.asDict() for r in bad]}")
-    _write_pointer(spark, root, version)
+    require_integrity(spark, staged)
+    _publish(spark, root, version)
     counts = None
     for name in WAREHOUSE_TABLES:
         c = staged[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,24 +49,33 @@ def prepare_checkpoints(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(state_root(spark))
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the jobs started inside the block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def checkpointed_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorator of a job that takes a DataFrame first and checkpoints what it computes on the way.
 
     It sees to the checkpoint folder, and each step's shuffle files go as soon as the step has
     ended, since later steps read its checkpoint and never those files.
     """
-    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
     @wraps(job)
     def run(frame: DataFrame, *args: object, **options: object) -> DataFrame:
-        spark = frame.sparkSession
-        prepare_checkpoints(spark)
-        before = spark.conf.get(cleanup, "false")
-        spark.conf.set(cleanup, "true")
-        try:
+        prepare_checkpoints(frame.sparkSession)
+        with session_settings(frame.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
             return job(frame, *args, **options)
-        finally:
-            spark.conf.set(cleanup, before)
 
     return run
 

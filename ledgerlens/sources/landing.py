@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.text import file_name, glob_match
+from ledgerlens.operators.ranking import with_position
 
 # Monthly-series workbooks: one per entity and fiscal year.
 MONTHLY_PATTERNS: tuple[str, ...] = ("*upi*Monthly*.xlsx",)
@@ -63,16 +64,16 @@ def landed_file_selection(landed_files: DataFrame, workbook_cells: DataFrame) ->
     for p in parts[1:]:
         files = files.unionByName(p)
     with_rows = workbook_cells.select("path").distinct().withColumn("has_rows", F.lit(True))
-    w = Window.partitionBy("entity_code", "family").orderBy("pattern_rank", "file_name", "path")
+    order = [F.col(c) for c in ("pattern_rank", "file_name", "path")]
     return (
-        files.join(with_rows, "path", "left")
+        with_position(files, ["entity_code", "family"], order, "priority").join(with_rows, "path", "left")
         .select(
             "path",
             "entity_code",
             "file_name",
             "family",
             "pattern_rank",
-            F.row_number().over(w).cast("int").alias("priority"),
+            "priority",
             F.coalesce(F.col("has_rows"), F.lit(False)).alias("has_rows"),
         )
     )

@@ -3,11 +3,12 @@
 Every micro-batch (``foreachBatch``):
 
 1. narrows the batch to the rows the master needs and writes them to a staging table
-   partitioned by ``entity_code`` and ``batch_id``, with dynamic partition overwrite, so a
-   replayed batch replaces its own partition instead of adding copies;
-2. recomputes the master for the entities the batch touched, from all their staged rows;
-3. replaces only those entities' partitions of the stored master (dynamic overwrite), so the
-   table stays readable between batches and untouched entities are never rewritten.
+   partitioned by a hash bucket of the entity and ``batch_id``, with dynamic partition overwrite,
+   so a replayed batch replaces its own partition instead of adding copies;
+2. recomputes the master for the buckets the batch touched, from all their staged rows;
+3. replaces only those buckets' partitions of the stored master (dynamic overwrite), so the
+   table stays readable between batches and untouched buckets are never rewritten. The number of
+   buckets is fixed, so the number of folders does not grow with the entities.
 
 A master row depends only on its entity's rows, so this equals the batch job over everything
 landed so far, whatever the batch boundaries. The streaming checkpoint records which source
@@ -25,6 +26,9 @@ from pyspark.sql import types as T
 
 from ledgerlens.sources.tables import WORKBOOK_CELLS
 
+#: Hash buckets of entities. A state folder keeps the number it was started with.
+BUCKETS = 64
+
 
 def cells_stream(spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(WORKBOOK_CELLS)
@@ -66,14 +70,15 @@ def start_entity_upsert(
     master_cols = [f.name for f in master_schema.fields]
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        narrowed = narrow(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        _dynamic_write(narrowed, staging, ["entity_code", "batch_id"])
-        staged_schema_b = T.StructType(staged_schema.fields + [T.StructField("batch_id", T.LongType())])
-        staged = spark.read.schema(staged_schema_b).parquet(staging)
-        touched = staged.filter(F.col("batch_id") == batch_id).select("entity_code").distinct()
-        rows_for = staged.join(touched, "entity_code", "left_semi").select(*staged_cols)
-        rebuilt = rebuild(rows_for).select(*master_cols)
-        _dynamic_write(rebuilt, master, ["entity_code"])
+        bucket = F.pmod(F.xxhash64("entity_code"), F.lit(BUCKETS)).cast("int")
+        narrowed = narrow(batch).withColumns({"bucket": bucket, "batch_id": F.lit(batch_id).cast("long")})
+        _dynamic_write(narrowed, staging, ["bucket", "batch_id"])
+        dealt = [T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())]
+        staged = spark.read.schema(T.StructType(staged_schema.fields + dealt)).parquet(staging)
+        touched = staged.filter(F.col("batch_id") == batch_id).select("bucket").distinct()
+        rows_for = staged.join(F.broadcast(touched), "bucket", "left_semi").select(*staged_cols)
+        rebuilt = rebuild(rows_for).select(*master_cols).withColumn("bucket", bucket)
+        _dynamic_write(rebuilt, master, ["bucket"])
 
     writer = rows.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

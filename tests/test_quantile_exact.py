@@ -1,4 +1,4 @@
-"""The two-pass percentile equals NumPy's linear interpolation, ties and small inputs included."""
+"""The binned percentile equals NumPy's linear interpolation, ties and small inputs included."""
 
 from __future__ import annotations
 
@@ -15,5 +15,5 @@ def test_exact_percentile_matches_numpy(spark):
             x[: n // 3] = 0.25  # a third of the values tied
         df = spark.createDataFrame([(float(v),) for v in x], "s double")
         for q in (0.0, 0.15, 0.5, 0.85, 1.0):
-            got = exact_percentile(df, "s", q, accuracy=100)
+            got = exact_percentile(df, "s", q, bins=10)
             assert abs(got - float(np.percentile(x, 100 * q))) < 1e-12, (n, q)

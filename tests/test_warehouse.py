@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.plans import masters, warehouse
+from ledgerlens.plans import analytics, masters, warehouse
 
 
 def test_integrity_checks_are_clean(spark, sf01):
@@ -65,3 +66,43 @@ def test_refresh_without_news_pages_writes_an_empty_news_fact(spark, odd_dir):
     counts = {r.table_name: r.row_count for r in warehouse.run_warehouse_refresh(spark, src, root).collect()}
     assert counts["fact_news_sentiment"] == 0
     assert counts["fact_upi_monthly"] > 0
+
+
+def test_ids_differ_where_hashes_are_equal(spark, monkeypatch):
+    rows = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2)], "entity_code string, n int")
+    monkeypatch.setattr(warehouse.F, "xxhash64", lambda *key: F.lit(64).cast("long"))
+    assert sorted(r.id for r in warehouse.with_ids(rows, ["entity_code"]).collect()) == [64, 65, 66]
+
+
+def test_one_table_load_leaves_the_others_and_older_versions_readable(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    warehouse.run_warehouse_refresh(spark, odd_dir, root)
+    before = warehouse.current_version(spark, root)
+    files = lambda name, version=None: set(warehouse.read_warehouse_table(spark, root, name, version).inputFiles())
+    facts, systems = files("fact_upi_monthly"), files("fact_payment_systems")
+    warehouse.load_table(spark, odd_dir, "fact_upi_monthly", root)
+    assert files("fact_upi_monthly").isdisjoint(facts)
+    assert files("fact_upi_monthly", before) == facts
+    assert files("fact_payment_systems") == systems
+
+
+def test_a_rejected_load_changes_nothing(spark, odd_dir, monkeypatch):
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    warehouse.load_table(spark, odd_dir, "fact_upi_monthly", root)
+    before = warehouse.current_version(spark, root)
+    twice = warehouse.build_monthly_fact
+    monkeypatch.setattr(warehouse, "build_monthly_fact", lambda *a: twice(*a).unionByName(twice(*a)))
+    with pytest.raises(ValueError, match="integrity"):
+        warehouse.load_table(spark, odd_dir, "fact_upi_monthly", root)
+    assert warehouse.current_version(spark, root) == before
+
+
+def test_stored_analyses_equal_those_from_landed_rows(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    warehouse.run_warehouse_refresh(spark, odd_dir, root)
+    summary = {r.analysis: r for r in analytics.run_analyses(spark, root, f"{root}/analyses").collect()}
+    assert set(summary) == set(analytics.ANALYSES)
+    for name in ("growth_timeline", "market_share_ranking"):
+        stored, direct = spark.read.parquet(f"{root}/analyses/{name}"), getattr(analytics, name)(spark, odd_dir)
+        assert stored.count() == direct.count() == summary[name].row_count
+        assert stored.exceptAll(direct).count() == 0
