@@ -25,7 +25,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpointed_job, new_run_dir
+from ledgerlens.session import checkpointed_job, new_run_dir, session_settings
 
 DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 65_536
@@ -88,7 +88,7 @@ def write_archive(path: str, records: Iterator[bytes]) -> int:
     files, at = FileSystem.from_uri(path)
     files.create_dir(at.rpartition("/")[0])
     written = 0
-    with files.open_output_stream(at) as out:
+    with files.open_output_stream(at, compression=None) as out:
         if dictionary:
             out.write(struct.pack("<II", DICTIONARY_MAGIC, len(dictionary.as_bytes())) + dictionary.as_bytes())
         while first:
@@ -103,12 +103,12 @@ def write_archive(path: str, records: Iterator[bytes]) -> int:
 def read_archive(path: str) -> Iterator[dict]:
     """The records of one file, one at a time, as rows of ``RECORD``; digests and sizes of responses are taken from the payload."""
     files, at = FileSystem.from_uri(path)
-    with files.open_input_stream(at) as source:
+    with files.open_input_stream(at, compression=None) as source:
         start = source.read(8)
         magic, length = struct.unpack("<II", start) if len(start) == 8 else (0, 0)
         dictionary = zstandard.ZstdCompressionDict(source.read(length)) if magic == DICTIONARY_MAGIC else None
         if not dictionary:
-            source = files.open_input_stream(at)
+            source = files.open_input_stream(at, compression=None)
         plain = io.BufferedReader(zstandard.ZstdDecompressor(dict_data=dictionary).stream_reader(source, read_across_frames=True), 1 << 18)
         while plain.readline():
             fields = {}
@@ -145,7 +145,9 @@ def write_warc(pages: DataFrame, folder: str, id_col: str = "page_id", url_col:
         while written := write_archive(path := f"{folder}/{uuid.uuid4().hex}.warc.zst", records):
             yield pa.RecordBatch.from_pydict({"path": [path], "records": [written]})
 
-    return rows.join(firsts, "digest").mapInArrow(write, "path string, records bigint").checkpoint()
+    # Pages can be large, so few of them go to a Python process at a time.
+    with session_settings(pages.sparkSession, {"spark.sql.execution.arrow.maxRecordsPerBatch": "500"}):
+        return rows.join(firsts, "digest").mapInArrow(write, "path string, records bigint").checkpoint()
 
 
 def _slices(batch: pa.RecordBatch, rows: int = 100) -> Iterator[pa.RecordBatch]:
