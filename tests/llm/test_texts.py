@@ -5,15 +5,17 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import struct
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import fingerprints as fp
 from ledgerlens.llm.licenses import licence_notices
 from ledgerlens.llm.lines import repeated_lines, similar_lines, within_edits, without_repeated_lines
-from ledgerlens.llm.warc import read_warc, write_warc
+from ledgerlens.llm.warc import DICTIONARY_MAGIC, read_warc, write_archive, write_warc
 from tests.llm.conftest import prose
 
 
@@ -109,3 +111,19 @@ def test_archives_give_back_what_was_written(spark, tmp_path):
         assert row.payload == (payload if original == page_id else None)
     empty = write_warc(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path))
     assert read_warc(empty).count() == 0
+
+
+def test_an_archive_starts_with_its_dictionary_and_has_a_frame_for_each_record(tmp_path):
+    records = [f"WARC/1.1\r\nrecord {i}\r\n{prose(i, 200)}".encode() for i in range(300)]
+    path = str(tmp_path / "pages.warc.zst")
+    assert write_archive(path, iter(records)) == len(records)
+    with open(path, "rb") as f:
+        data = f.read()
+    magic, length = struct.unpack("<II", data[:8])
+    assert magic == DICTIONARY_MAGIC
+    dictionary, rest = zstandard.ZstdCompressionDict(data[8 : 8 + length]), data[8 + length :]
+    for record in records:
+        frame = zstandard.ZstdDecompressor(dict_data=dictionary).decompressobj()
+        assert frame.decompress(rest) == record
+        rest = frame.unused_data
+    assert rest == b""
