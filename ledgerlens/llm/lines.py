@@ -22,7 +22,7 @@ from ledgerlens.llm.words import BASE, mix, span_hashes
 from ledgerlens.session import checkpointed_job, new_run_dir
 
 EDITS = 2
-#: Shorter lines, such as closing brackets and short headings, are left alone.
+#: Shorter lines, such as closing brackets and short headings, repeat only lines equal to them: a few edits would match unlike ones.
 LEAST_CHARS = 20
 _ENTRIES = "array<struct<bucket:bigint, indexed:boolean>>"
 
@@ -188,21 +188,23 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
 
 @checkpointed_job
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
-    """Per document with lines of at least ``least_chars`` characters: the lines that repeat an earlier one.
+    """Per document with lines that are not empty: the lines that repeat an earlier one.
 
     Returns (id, lines, repeated): the number of such lines and the numbers, from 0, of those that
-    are equal to or within ``edits`` edits of a line that stands earlier, by document id and line.
-    Likeness carries over: a line close to a repeated line repeats as well. Null and empty texts
-    have no row. Rows with equal ids count as one document; rows without an id come first.
+    are equal to a line that stands earlier, by document id and line, or within ``edits`` edits of
+    it if both have at least ``least_chars`` characters. Likeness carries over: a line close to a
+    repeated line repeats as well. Null and empty texts have no row. Rows with equal ids count as
+    one document; rows without an id come first.
     """
     spark = docs.sparkSession
-    own = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("nth", "line")).where(F.length("line") >= least_chars)
+    own = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("nth", "line")).where("line <> ''")
     own = own.withColumn("digest", F.unhex(F.md5("line")))
     # Ids are given once and kept in a table, as they depend on how rows are dealt to tasks.
     folder = new_run_dir(spark, "distinct_lines")
     own.groupBy("digest").agg(F.first("line").alias("line")).withColumn("id", F.monotonically_increasing_id()).write.parquet(folder)
     lines = spark.read.schema("digest binary, line string, id bigint").parquet(folder)
-    groups = lines.select("digest", "id").join(similar_lines(lines.select("id", "line"), edits).withColumnRenamed("node", "id"), "id", "left")
+    similar = similar_lines(lines.where(F.length("line") >= least_chars).select("id", "line"), edits)
+    groups = lines.select("digest", "id").join(similar.withColumnRenamed("node", "id"), "id", "left")
     groups = groups.select("digest", F.coalesce("component", "id").alias("component"))
     placed = own.select("doc", "nth", "digest").join(groups, "digest").select("component", F.struct("doc", "nth").alias("at"))
     firsts = placed.groupBy("component").agg(F.min("at").alias("first"))
@@ -214,9 +216,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def without_repeated_lines(docs: DataFrame, *, edits: int = EDITS) -> DataFrame:
-    """The documents, all columns as they are, with repeated lines taken out of ``text``."""
+    """The documents, all columns as they are, with repeated lines taken out of ``text``.
+
+    Lines under ``LEAST_CHARS`` characters stay, as closing brackets and the like belong to the text around them.
+    """
     repeated = repeated_lines(docs, edits=edits).select(F.col("doc_id").alias("_doc"), F.col("repeated").alias("_repeated"))
-    kept = F.filter(F.split("text", "\n"), lambda line, nth: ~F.array_contains("_repeated", nth))
+    kept = F.filter(F.split("text", "\n"), lambda line, nth: (F.length(line) < LEAST_CHARS) | ~F.array_contains("_repeated", nth))
     joined = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_doc")), "left")
     return joined.withColumn("text", F.when(F.size("_repeated") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))).select(docs.columns)
 

@@ -64,12 +64,17 @@ def test_repeated_lines_go_and_the_first_stays(spark, odd_docs, no_docs):
     common = "a line that many of the documents share"
     docs = spark.createDataFrame([(2, f"{common}\nown words\n}}"), (1, f"first\n{common}!\n}}"), (3, f"{common}\n{common}"), (4, None)], "doc_id long, text string")
     found = {r.doc_id: (r.lines, r.repeated) for r in repeated_lines(docs).collect()}
-    assert found == {1: (1, []), 2: (1, [0]), 3: (2, [0, 1])}
+    assert found == {1: (3, []), 2: (3, [0, 2]), 3: (2, [0, 1])}
     assert {r.doc_id: r.text for r in without_repeated_lines(docs).collect()} == {1: f"first\n{common}!\n}}", 2: "own words\n}", 3: "", 4: None}
     assert without_repeated_lines(odd_docs).count() == odd_docs.count()
     assert repeated_lines(no_docs).count() == 0
 
 
+def test_short_lines_repeat_only_equal_ones(spark):
+    docs = spark.createDataFrame([(1, "yes\n\nno\nyes"), (2, "yet\nno"), (3, "\n")], "doc_id long, text string")
+    assert {r.doc_id: (r.lines, r.repeated) for r in repeated_lines(docs).collect()} == {1: (3, [3]), 2: (2, [1])}
+
+
 def test_sketches_estimate_likeness_containment_and_counts(spark, odd_docs):
     a, b = prose(1, 3000).split(), prose(2, 3000).split()
     row = spark.createDataFrame([(" ".join(a), " ".join(a[:1500] + b[:1500]), " ".join(a[:1000]))], "a string, b string, part string")
