@@ -6,6 +6,7 @@ import base64
 import hashlib
 import random
 import struct
+import textwrap
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ import zstandard
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import fingerprints as fp
-from ledgerlens.llm.licenses import licence_notices
+from ledgerlens.llm.licenses import NOTICES, licence_notices
 from ledgerlens.llm.lines import repeated_lines, similar_lines, within_edits, without_repeated_lines
 from ledgerlens.llm.warc import DICTIONARY_MAGIC, read_warc, write_archive, write_warc
 from tests.llm.conftest import prose
@@ -101,6 +102,30 @@ def test_licence_families(spark, odd_docs):
     assert licence_notices(odd_docs).count() == 0
 
 
+def test_licence_titles_and_short_declarations(spark):
+    titles = {
+        "MIT License": "MIT", "License: MIT": "MIT", "BSD 3-Clause License": "BSD", "GNU GENERAL PUBLIC LICENSE": "GPL", "GNU LESSER GENERAL PUBLIC LICENSE": "LGPL",
+        "GNU AFFERO GENERAL PUBLIC LICENSE": "AGPL", "Mozilla Public License Version 2.0": "MPL-2.0", "Apache License": "Apache-2.0", "License: CC BY-SA 4.0": "CC-BY-SA",
+        "CC0 1.0 Universal": "CC0", "A license for the boat that MIT owns": "unknown", "All rights reserved.": "unknown",
+    }
+    assert {r.doc_id: r.family for r in licence_notices(spark.createDataFrame([(t, t) for t in titles], "doc_id string, text string")).collect()} == titles
+
+
+@pytest.mark.parametrize("width", [30, 50, 72])
+def test_wrapped_licence_notices(spark, width):
+    # Made-up surroundings; each notice is wrapped into lines and follows a line of prose in its paragraph.
+    texts = [(f, f"{prose(1, 9)}\n{textwrap.fill(t, width)}\n\n{prose(2, 9)}") for f, notices in NOTICES.items() if f != "unknown" for t in notices]
+    rows = licence_notices(spark.createDataFrame([(f"{i} {f}", t) for i, (f, t) in enumerate(texts)], "doc_id string, text string")).collect()
+    named = {(r.doc_id, r.family) for r in rows}
+    assert named == {(f"{i} {f}", f) for i, (f, _) in enumerate(texts)}
+
+
+def test_neighbouring_licences_stay_apart(spark):
+    text = "License: MIT\nLicensed under CC BY 4.0.\nAll rights reserved.\n\nGNU General Public License"
+    found = licence_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert {r.paragraph: r.family for r in found} == {0: "MIT", 1: "CC-BY", 2: "unknown", 4: "GPL"}
+
+
 def test_archives_give_back_what_was_written(spark, tmp_path):
     # Made-up pages; one URL holds a line break on purpose.
     pages = [(i, f"http://example.org/{i}\r\nX: 1", f"<p>{prose(i % 300, 50)} é</p>") for i in range(400)] + [(900, None, None), (901, "u", ""), (None, "v", "w")]
