@@ -13,12 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Most labelled rows of either kind that the dictionaries, and that the calibration, are fitted on.
 TRAINING_ROWS = 1000
-#: Most characters that a dictionary takes from one text.
+#: Most characters that a dictionary takes from one text, in pieces from evenly spaced places.
 SAMPLE_CHARS = 20_000
 DICTIONARY_BYTES = 32_768
 PIECE = 1000
@@ -32,6 +32,14 @@ class QualityModel:
     weights: tuple[float, float, float] = (0.0, 0.0, 0.0)
 
 
+def spread_sample(text: Column) -> Column:
+    """The text, or if it is longer than ``SAMPLE_CHARS``, so many characters in pieces from its beginning to its end."""
+    last = SAMPLE_CHARS // PIECE - 1
+    start = lambda nth: F.floor(nth * (F.length(text) - PIECE) / last).cast("int") + 1
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(last)), lambda nth: F.substring(text, start(nth), F.lit(PIECE)))
+    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(F.array_join(pieces, ""))
+
+
 def build_dictionary(texts: list[bytes]) -> bytes:
     """A Zstandard dictionary for such texts; with too few to train on, their own beginnings."""
     pieces = [t[i : i + PIECE] for t in texts for i in range(0, len(t), PIECE)]
@@ -95,7 +103,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAI
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").withColumn(
         "half", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(2))
     )
-    texts = sample.where("half = 0 and text <> ''").select("quality", F.substring("text", 1, SAMPLE_CHARS).alias("text")).orderBy("doc_id").collect()
+    texts = sample.where("half = 0 and text <> ''").select("quality", spread_sample(F.col("text")).alias("text")).orderBy("doc_id").collect()
     bad, good = (build_dictionary([t.text.encode() for t in texts if t.quality == k]) for k in (0, 1))
 
     @F.arrow_udf("array<double>")

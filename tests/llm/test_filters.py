@@ -6,9 +6,10 @@ import itertools
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import contained_items, without_contained_items
-from ledgerlens.llm.quality import document_quality, quality_score, train_quality
+from ledgerlens.llm.quality import PIECE, SAMPLE_CHARS, document_quality, quality_score, spread_sample, train_quality
 from ledgerlens.llm.toxicity import GRADES, fit_ordinal, toxic_severity, train_severity, without_toxic
 from tests.llm.conftest import prose
 
@@ -50,6 +51,15 @@ def test_severity_on_labelled_documents(spark, data_root, odd_docs, no_docs):
     assert toxic_severity(odd_docs, empty).where("toxic").count() == 0
 
 
+def test_quality_learns_from_whole_long_texts(spark):
+    long, short = "".join(f"{i:07d} " for i in range(10_000)), prose(1, 50)
+    found = [r.t for r in spark.createDataFrame([(1, long), (2, short)], "doc_id long, text string").select(spread_sample(F.col("text")).alias("t")).collect()]
+    pieces = [found[0][i : i + PIECE] for i in range(0, SAMPLE_CHARS, PIECE)]
+    places = [long.index(p) for p in pieces]
+    assert found[1] == short and len(found[0]) == SAMPLE_CHARS
+    assert places[0] == 0 and places[-1] == len(long) - PIECE and np.ptp(np.diff(places)) <= 1
+
+
 def test_quality_on_labels_that_training_has_not_seen(spark, data_root, odd_docs, no_docs):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(os.path.join(folder, "labels.parquet"))
