@@ -20,6 +20,7 @@ from ledgerlens.functions.dates import calendar_year, financial_year, fiscal_mon
 from ledgerlens.plans import masters
 from ledgerlens.session import new_run_dir
 from ledgerlens.sources.tables import Tables
+from ledgerlens.sources.versions import file_system, publish, published
 
 log = logging.getLogger(__name__)
 
@@ -385,35 +386,17 @@ def require_integrity(spark: SparkSession, tables: dict[str, DataFrame]) -> None
 
 WAREHOUSE_TABLES = ["dim_date", "dim_payment_system", "fact_upi_monthly", "fact_payment_systems", "fact_news_sentiment"]
 DIMENSIONS = ["dim_date", "dim_payment_system"]
-PUBLISHED = "_published"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _published(spark: SparkSession, root: str) -> list[str]:
-    """Names of the published versions' marker files, newest first."""
-    fs, folder = _fs(spark, f"{root}/{PUBLISHED}")
-    return sorted((s.getPath().getName() for s in fs.listStatus(folder)), reverse=True) if fs.exists(folder) else []
 
 
 def _publish(spark: SparkSession, root: str, version: str) -> None:
-    """Make a written version the current one.
-
-    This creates one empty, numbered file and changes none, so a stop at any point leaves readers
-    with either the version before or the new one.
-    """
-    number = int(next(iter(_published(spark, root)), "0").partition("-")[0]) + 1
-    fs, marker = _fs(spark, f"{root}/{PUBLISHED}/{number:09d}-{version}")
-    fs.createNewFile(marker)
+    """Make a written version the current one."""
+    number = int(next(iter(published(spark, root)), "0").partition("-")[0]) + 1
+    publish(spark, root, f"{number:09d}-{version}")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
     """The newest published version, or None in a new warehouse."""
-    return next(iter(_published(spark, root)), None)
+    return next(iter(published(spark, root)), None)
 
 
 def read_warehouse_table(spark: SparkSession, root: str, name: str, version: str | None = None) -> DataFrame:
@@ -421,9 +404,9 @@ def read_warehouse_table(spark: SparkSession, root: str, name: str, version: str
 
     A version may replace only some tables; the others are those of the versions before it.
     """
-    for published in _published(spark, root):
-        fs, folder = _fs(spark, f"{root}/version={published.partition('-')[2]}/{name}")
-        if (version is None or published <= version) and fs.exists(folder):
+    for marker in published(spark, root):
+        fs, folder = file_system(spark, f"{root}/version={marker.partition('-')[2]}/{name}")
+        if (version is None or marker <= version) and fs.exists(folder):
             return spark.read.parquet(folder.toString())
     raise FileNotFoundError(f"no published {name} under {root}")
 

@@ -1,84 +1,90 @@
 """Incremental maintenance of a per-entity master table from a stream of landed rows.
 
-Every micro-batch (``foreachBatch``):
-
-1. narrows the batch to the rows the master needs and writes them to a staging table
-   partitioned by a hash bucket of the entity and ``batch_id``, with dynamic partition overwrite,
-   so a replayed batch replaces its own partition instead of adding copies;
-2. recomputes the master for the buckets the batch touched, from all their staged rows;
-3. replaces only those buckets' partitions of the stored master (dynamic overwrite), so the
-   table stays readable between batches and untouched buckets are never rewritten. The number of
-   buckets is fixed, so the number of folders does not grow with the entities.
-
-A master row depends only on its entity's rows, so this equals the batch job over everything
-landed so far, whatever the batch boundaries. The streaming checkpoint records which source
-files were processed, so a restart neither skips nor repeats them; replays are harmless
-because staging is keyed by batch id and recomputation is deterministic.
+The state is a log of entity snapshots. Every micro-batch (``foreachBatch``)
+
+1. narrows the batch to the rows that the master needs and finds the entities in it;
+2. adds these rows to the newest stored rows of those entities and reduces them to what can still matter;
+3. computes the master of those entities only, and writes both under the batch's own folder.
+
+An entity's newest snapshot counts, so other entities are neither read into the computation nor written again. Every
+``FULL_EVERY`` batches all newest snapshots are copied, uncomputed, into one folder, which bounds how many are read.
+
+A master row depends only on its entity's rows, so the result equals the batch job over everything landed so far,
+whatever the batch boundaries. Readers see a batch only once it is published, and published folders never change.
+The streaming checkpoint records which source files were processed. A batch that is repeated after a stop
+replaces only its own folder and starts from the batches before it, so it gives the same rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.sources.tables import WORKBOOK_CELLS
+from ledgerlens.sources.versions import publish, published
+
+#: Batches from one copy of all snapshots to the next.
+FULL_EVERY = 20
 
-#: Hash buckets of entities. A state folder keeps the number it was started with.
-BUCKETS = 64
 
+@dataclass(frozen=True)
+class EntityMaster:
+    """What an upsert keeps: rows per entity, and the master computed from them. Both hold ``entity_code``."""
 
-def cells_stream(spark: SparkSession, source_dir: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(WORKBOOK_CELLS)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source_dir)
+    narrow: Callable[[DataFrame], DataFrame]
+    reduce: Callable[[DataFrame], DataFrame]
+    build: Callable[[DataFrame], DataFrame]
+    row_schema: T.StructType
+    master_schema: T.StructType
 
 
-def _dynamic_write(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+def _newest(spark: SparkSession, state_dir: str, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest published snapshot of every entity, with its ``batch_id``; of batches earlier than ``before`` if given."""
+    batches = [(int(name.partition("-")[0]), name.endswith("-full")) for name in published(spark, state_dir)]
+    found: DataFrame | None = None
+    for batch_id, full in batches:
+        if before is not None and batch_id >= before:
+            continue
+        part = spark.read.schema(schema).parquet(f"{state_dir}/{table}/{batch_id}").withColumn("batch_id", F.lit(batch_id))
+        found = part if found is None else found.unionByName(part)
+        if full:
+            break
+    if found is None:
+        return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0))
+    last = found.groupBy("entity_code").agg(F.max("batch_id").alias("batch_id"))
+    return found.join(last, ["entity_code", "batch_id"], "left_semi")
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType, columns: list[str]) -> DataFrame:
-    """Read a table written by this module with its declared schema (partition values stay strings)."""
-    return spark.read.schema(schema).parquet(path).select(*columns)
+def read_entity_master(spark: SparkSession, state_dir: str, schema: T.StructType) -> DataFrame:
+    """The stored master as of the last published batch."""
+    return _newest(spark, state_dir, "master", schema).select(schema.fieldNames())
 
 
-def start_entity_upsert(
-    spark: SparkSession,
-    rows: DataFrame,
-    narrow: Callable[[DataFrame], DataFrame],
-    staged_schema: T.StructType,
-    rebuild: Callable[[DataFrame], DataFrame],
-    master_schema: T.StructType,
-    state_dir: str,
-    available_now: bool = True,
-):
-    """Start the stream; ``narrow`` maps raw rows to staged rows, ``rebuild`` staged rows to master rows."""
-    staging = f"{state_dir}/staging"
-    master = f"{state_dir}/master"
-    staged_cols = [f.name for f in staged_schema.fields]
-    master_cols = [f.name for f in master_schema.fields]
+def start_entity_upsert(spark: SparkSession, rows: DataFrame, kept: EntityMaster, state_dir: str, available_now: bool = True):
+    """Start the stream that keeps the master under ``state_dir`` current."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        bucket = F.pmod(F.xxhash64("entity_code"), F.lit(BUCKETS)).cast("int")
-        narrowed = narrow(batch).withColumns({"bucket": bucket, "batch_id": F.lit(batch_id).cast("long")})
-        _dynamic_write(narrowed, staging, ["bucket", "batch_id"])
-        dealt = [T.StructField("bucket", T.IntegerType()), T.StructField("batch_id", T.LongType())]
-        staged = spark.read.schema(T.StructType(staged_schema.fields + dealt)).parquet(staging)
-        touched = staged.filter(F.col("batch_id") == batch_id).select("bucket").distinct()
-        rows_for = staged.join(F.broadcast(touched), "bucket", "left_semi").select(*staged_cols)
-        rebuilt = rebuild(rows_for).select(*master_cols).withColumn("bucket", bucket)
-        _dynamic_write(rebuilt, master, ["bucket"])
+        full = batch_id % FULL_EVERY == 0
+        new = kept.narrow(batch).select(kept.row_schema.fieldNames())
+        folder = lambda table: f"{state_dir}/{table}/{batch_id}"
+        new.write.mode("overwrite").parquet(folder("landed"))
+        new = spark.read.schema(kept.row_schema).parquet(folder("landed"))
+        touched = new.select("entity_code").distinct()
+
+        def store(table: str, changed: DataFrame, schema: T.StructType) -> None:
+            if full:
+                others = _newest(spark, state_dir, table, schema, before=batch_id).join(touched, "entity_code", "left_anti")
+                changed = changed.unionByName(others.select(changed.columns))
+            changed.write.mode("overwrite").parquet(folder(table))
+
+        known = _newest(spark, state_dir, "rows", kept.row_schema, before=batch_id).join(touched, "entity_code", "left_semi")
+        store("rows", kept.reduce(known.select(new.columns).unionByName(new)).select(new.columns), kept.row_schema)
+        current = spark.read.schema(kept.row_schema).parquet(folder("rows")).join(touched, "entity_code", "left_semi")
+        store("master", kept.build(current).select(kept.master_schema.fieldNames()), kept.master_schema)
+        publish(spark, state_dir, f"{batch_id:09d}" + "-full" * full)
 
     writer = rows.writeStream.option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(process)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -1,8 +1,7 @@
 """The monthly master kept current as workbooks land, merged by entity and month.
 
-Staged rows are the typed monthly rows (month parsed, measures read); the rebuild applies the
-batch job's keep-first rule and growth derivation to the touched entities, so a late file that
-wins a month by file-name priority replaces it and shifts the growth of later months, while a
+What is stored of an entity is the best copy of each of its months, so its size is bounded by the calendar. A late file
+that wins a month by file-name priority replaces it and shifts the growth of later months, while a
 late copy that loses changes nothing.
 """
 
@@ -15,7 +14,9 @@ from pyspark.sql import types as T
 from ledgerlens.operators.series import keep_first
 from ledgerlens.plans.masters import MONTHLY_MASTER_COLUMNS, derive_monthly_measures, monthly_grid, typed_monthly
 from ledgerlens.session import new_run_dir
-from ledgerlens.streaming.entity_upsert import cells_stream, read_partitioned, start_entity_upsert
+from ledgerlens.sources.tables import WORKBOOK_CELLS, table_path
+from ledgerlens.streaming.entity_upsert import EntityMaster, read_entity_master, start_entity_upsert
+from ledgerlens.streaming.source import parquet_stream
 
 STAGED_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -47,39 +48,34 @@ def narrow_monthly_rows(batch: DataFrame) -> DataFrame:
     return typed.select(*STAGED_SCHEMA.fieldNames())
 
 
-def rebuild_monthly(staged: DataFrame) -> DataFrame:
-    deduped = keep_first(
-        staged,
+def best_copies(rows: DataFrame) -> DataFrame:
+    return keep_first(
+        rows,
         keys=["entity_code", "report_month"],
         priority=["file_name", "path", "row_idx"],
         payload=["banks_live", "volume_mn", "value_cr"],
     )
-    return derive_monthly_measures(deduped)
+
+
+MONTHLY_MASTER = EntityMaster(narrow_monthly_rows, best_copies, derive_monthly_measures, STAGED_SCHEMA, MASTER_SCHEMA)
 
 
 def run_monthly_upsert(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     state_dir: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Merge every landed file available now into the stored master; returns the stored master."""
-    q = start_entity_upsert(
-        spark,
-        cells_stream(spark, source_dir, glob, max_files_per_trigger),
-        narrow_monthly_rows,
-        STAGED_SCHEMA,
-        rebuild_monthly,
-        MASTER_SCHEMA,
-        state_dir,
-    )
-    q.awaitTermination()
-    return read_partitioned(spark, f"{state_dir}/master", MASTER_SCHEMA, MONTHLY_MASTER_COLUMNS)
+    """Merge every landed file available now into the stored master; returns the stored master.
+
+    ``source`` is a folder of Parquet files or one file.
+    """
+    rows = parquet_stream(spark, source, WORKBOOK_CELLS, glob, max_files_per_trigger)
+    start_entity_upsert(spark, rows, MONTHLY_MASTER, state_dir).awaitTermination()
+    return read_entity_master(spark, state_dir, MASTER_SCHEMA).select(*MONTHLY_MASTER_COLUMNS)
 
 
 def incremental_monthly_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the worksheet-row table through the incremental merge in a fresh state folder."""
-    return run_monthly_upsert(
-        spark, f"{tables_dir}/workbook_cells.parquet", new_run_dir(spark, "incremental_monthly_upsert")
-    )
+    return run_monthly_upsert(spark, table_path(tables_dir, "workbook_cells"), new_run_dir(spark, "incremental_monthly_upsert"))

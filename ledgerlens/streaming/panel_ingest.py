@@ -1,9 +1,8 @@
 """The payment-system master built continuously as worksheet rows land.
 
-Staged rows keep every payment-system row (so every file with rows is known and its first
-sheet's name is kept) but carry cells only where the master reads them: label rows on the
-active sheet within the searched rows. A late file replaces an entity-month only when its
-pattern rank, file name and path give it priority, because the rebuild applies the batch
+A file's rows may land in several batches, so what is stored of an entity are its files' label rows and one
+row for each other worksheet, which tells the file's month. A late file replaces an entity-month only when its
+pattern rank, file name and path give it priority, because the master is computed with the batch
 job's keep-first rule; the month's shares are recomputed with it.
 """
 
@@ -16,8 +15,9 @@ from pyspark.sql import types as T
 from ledgerlens.functions.text import strip_ws
 from ledgerlens.plans.masters import PANEL_MASTER_COLUMNS, PANEL_MAX_ROW, build_payment_systems_master, panel_grid
 from ledgerlens.session import new_run_dir
-from ledgerlens.sources.tables import WORKBOOK_CELLS, Tables
-from ledgerlens.streaming.entity_upsert import cells_stream, read_partitioned, start_entity_upsert
+from ledgerlens.sources.tables import WORKBOOK_CELLS, Tables, table_path
+from ledgerlens.streaming.entity_upsert import EntityMaster, read_entity_master, start_entity_upsert
+from ledgerlens.streaming.source import parquet_stream
 
 MASTER_SCHEMA = T.StructType([
     T.StructField("report_month", T.DateType()),
@@ -49,32 +49,33 @@ def narrow_panel_rows(labels: DataFrame):
     return narrow
 
 
+def distinct_label_rows(rows: DataFrame) -> DataFrame:
+    """Each label row once, and one of the rows without cells for each worksheet."""
+    labelled = F.when(F.size("cells") > 0, F.col("row_idx"))
+    return rows.withColumn("_row", labelled).dropDuplicates(["path", "sheet_index", "_row"]).drop("_row")
+
+
 def run_panel_ingest(
     spark: SparkSession,
-    source_dir: str,
+    source: str,
     labels: DataFrame,
     state_dir: str,
     glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Apply every landed file available now, then return the stored master."""
-    staged_schema = T.StructType([f for f in WORKBOOK_CELLS.fields if f.name != "cells"] + [WORKBOOK_CELLS["cells"]])
-    q = start_entity_upsert(
-        spark,
-        cells_stream(spark, source_dir, glob, max_files_per_trigger),
-        narrow_panel_rows(labels),
-        staged_schema,
-        lambda staged: build_payment_systems_master(staged, labels),
-        MASTER_SCHEMA,
-        state_dir,
+    """Apply every landed file available now, then return the stored master.
+
+    ``source`` is a folder of Parquet files or one file.
+    """
+    panel = EntityMaster(
+        narrow_panel_rows(labels), distinct_label_rows, lambda rows: build_payment_systems_master(rows, labels), WORKBOOK_CELLS, MASTER_SCHEMA
     )
-    q.awaitTermination()
-    return read_partitioned(spark, f"{state_dir}/master", MASTER_SCHEMA, PANEL_MASTER_COLUMNS)
+    rows = parquet_stream(spark, source, WORKBOOK_CELLS, glob, max_files_per_trigger)
+    start_entity_upsert(spark, rows, panel, state_dir).awaitTermination()
+    return read_entity_master(spark, state_dir, MASTER_SCHEMA).select(*PANEL_MASTER_COLUMNS)
 
 
 def streaming_panel_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the worksheet-row table through the panel ingest in a fresh state folder."""
     labels = Tables(spark, tables_dir).system_labels
-    return run_panel_ingest(
-        spark, f"{tables_dir}/workbook_cells.parquet", labels, new_run_dir(spark, "streaming_panel_ingest")
-    )
+    return run_panel_ingest(spark, table_path(tables_dir, "workbook_cells"), labels, new_run_dir(spark, "streaming_panel_ingest"))
