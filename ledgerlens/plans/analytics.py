@@ -25,26 +25,6 @@ Z_THRESHOLD = 1.5
 NO_KNOWN_CAUSE = "Investigate — no known cause"
 
 
-def build_monthly_facts(f: DataFrame) -> DataFrame:
-    fy = Window.partitionBy("entity_code", "financial_year").orderBy("report_month")
-    return f.select(
-        "entity_code", "report_month", "month_name", "calendar_year", "financial_year",
-        "volume_mn", "value_cr", "banks_live", "volume_mom_pct", "value_mom_pct",
-        "avg_txn_value_rs", "volume_yoy_pct",
-        F.sum("volume_mn").over(fy.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-        .cast(T.DecimalType(22, 2)).alias("fy_cumulative_volume_mn"),
-        _rank_desc_nulls_first("volume_mn", ["entity_code", "financial_year"]).alias("volume_rank_in_fy"),
-    )
-
-
-def build_monthly_facts(f: DataFrame) -> DataFrame:
-    return f.select(
-        "entity_code", "report_month", "month_name", "calendar_year", "system_name", "system_category",
-        "volume_mn", "value_cr", "share_of_volume_pct", "share_of_value_pct",
-        _rank_desc_nulls_first("volume_mn", ["entity_code", "report_month"]).alias("volume_rank"),
-    )
-
-
 def monthly_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the monthly fact with their calendar columns, straight from the landed rows."""
     master = masters.build_upi_monthly_master(Tables(spark, tables_dir).workbook_cells)

@@ -20,7 +20,8 @@ from ledgerlens.plans.analytics import NO_KNOWN_CAUSE
 from ledgerlens.plans.masters import exact_mean
 from ledgerlens.plans.warehouse import load_table
 from ledgerlens.session import new_run_dir
-from ledgerlens.sources.tables import CSV_OPTIONS, Tables
+from ledgerlens.sources.csv_files import write_csv
+from ledgerlens.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
@@ -232,7 +233,7 @@ def run_anomaly_detection(spark: SparkSession, root: str, events: DataFrame, out
     report_from_scored(results, events).write.parquet(f"{out_dir}/anomaly_report")
     report = spark.read.parquet(f"{out_dir}/anomaly_report")
     for name, table in (("anomaly_results", results), ("anomaly_report", report)):
-        table.write.options(**CSV_OPTIONS).csv(f"{out_dir}/{name}_csv")
+        write_csv(table, f"{out_dir}/{name}_csv")
     log.info("anomaly detection: %d flagged months", report.count())
     return results
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.dates import parse_news_date
 from ledgerlens.functions.text import url_host
 from ledgerlens.operators.html_cards import CARD_SCHEMA, CardRules, cards_mapper
-from ledgerlens.sources.tables import CSV_OPTIONS, Tables
+from ledgerlens.sources.csv_files import write_csv
+from ledgerlens.sources.tables import Tables
 
 # Label stored with every scraped article.
 SOURCE_LABEL = "inc42"
@@ -136,7 +137,7 @@ def write_articles(articles: DataFrame, out_dir: str) -> int:
     staged = articles.select(*ARTICLE_COLUMNS).persist()
     n = staged.count()
     if n:
-        staged.write.mode("overwrite").options(**CSV_OPTIONS, emptyValue="").csv(f"{out_dir}/articles_csv")
+        write_csv(staged, f"{out_dir}/articles_csv")
         staged.write.mode("overwrite").json(f"{out_dir}/articles_json")
     staged.unpersist()
     return n

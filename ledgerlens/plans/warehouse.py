@@ -3,16 +3,19 @@
 The date dimension holds one row per observed month, so it is bounded by the calendar and is
 joined by broadcast; the system dimension is a rule table. Facts keep the grain of the
 masters and have ids made from their natural key, which are the same on every run.
-Constraint checks replace database constraints: each rule is an aggregate or an anti-join
-that counts violating rows, and the refresh writes nothing unless every count is zero.
+Constraint checks replace database constraints: one pass over each table counts the rows that violate
+its rules, and the refresh publishes nothing unless every count is zero.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,8 +97,9 @@ def date_dimension_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def date_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The month dimension over every month observed in either master."""
-    return date_dimension_from_cells(Tables(spark, tables_dir).workbook_cells)
+    """Load the month dimension, over every month observed in either master, into a warehouse of its own."""
+    months = date_dimension_from_cells(Tables(spark, tables_dir).workbook_cells)
+    return load_dimension(spark, "dim_date", months, new_run_dir(spark, "warehouse"))
 
 
 def build_payment_system_dimension(labels: DataFrame) -> DataFrame:
@@ -109,8 +113,9 @@ def build_payment_system_dimension(labels: DataFrame) -> DataFrame:
 
 
 def payment_system_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The payment-system dimension, keyed in the preset order of the tracked systems."""
-    return build_payment_system_dimension(Tables(spark, tables_dir).system_labels)
+    """Load the payment-system dimension, keyed in the preset order of the tracked systems, into a warehouse of its own."""
+    systems = build_payment_system_dimension(Tables(spark, tables_dir).system_labels)
+    return load_dimension(spark, "dim_payment_system", systems, new_run_dir(spark, "warehouse"))
 
 
 # ---------------------------------------------------------------- facts
@@ -248,87 +253,99 @@ def news_fact_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- integrity
 
 
-PK = {
-    "dim_date": "date_id",
-    "dim_payment_system": "system_id",
-    "fact_upi_monthly": "id",
-    "fact_payment_systems": "id",
-    "fact_news_sentiment": "id",
+@dataclass(frozen=True)
+class TableRules:
+    """What a warehouse table holds and which rules its rows keep."""
+
+    comment: str
+    columns: str
+    key: str
+    unique: tuple[str, ...] | None
+    not_null: tuple[str, ...]
+    refers_to: dict[str, str] = field(default_factory=dict)
+
+    @property
+    def required(self) -> set[str]:
+        return {self.key, *self.not_null}
+
+
+RULES = {
+    "dim_date": TableRules(
+        "One row per month seen in either master, with its calendar and April-March fiscal attributes.",
+        "date_id int, report_month date, month_num smallint, month_name string, quarter smallint, calendar_year smallint, "
+        "financial_year string, fy_month_num smallint",
+        "date_id", ("report_month",),
+        ("date_id", "report_month", "month_num", "month_name", "quarter", "calendar_year", "financial_year", "fy_month_num"),
+    ),
+    "dim_payment_system": TableRules(
+        "One row per tracked payment system, with its category and full name.",
+        "system_id int, system_name string, system_category string, full_name string, description string",
+        "system_id", ("system_name",), ("system_name", "system_category", "full_name"),
+    ),
+    "fact_upi_monthly": TableRules(
+        "One row per reporting entity and month: UPI volume in million, value in crore rupees, growth and average ticket.",
+        "id bigint, entity_code string, date_id int, banks_live int, volume_mn decimal(12,2), value_cr decimal(15,2), "
+        "volume_mom_pct decimal(8,2), value_mom_pct decimal(8,2), avg_txn_value_rs decimal(10,2), volume_yoy_pct decimal(8,2), created_at timestamp_ntz",
+        "id", ("entity_code", "date_id"), ("entity_code", "date_id"), {"date_id": "dim_date.date_id"},
+    ),
+    "fact_payment_systems": TableRules(
+        "One row per reporting entity, month and payment system: volume in million, value in crore rupees, and shares of the month.",
+        "id bigint, entity_code string, date_id int, system_id int, volume_mn decimal(12,2), value_cr decimal(15,2), "
+        "share_of_volume_pct decimal(6,2), share_of_value_pct decimal(6,2), created_at timestamp_ntz",
+        "id", ("entity_code", "date_id", "system_id"), ("entity_code", "date_id", "system_id"),
+        {"date_id": "dim_date.date_id", "system_id": "dim_payment_system.system_id"},
+    ),
+    "fact_news_sentiment": TableRules(
+        "One row per scraped headline with its kind of fraud, dated where its date could be read.",
+        "id bigint, page_id bigint, card_no int, date_id int, headline string, fraud_type string, source string, article_url string, "
+        "scraped_at timestamp_ntz, created_at timestamp_ntz",
+        "id", None, ("headline", "fraud_type"), {"date_id": "dim_date.date_id"},
+    ),
 }
-UNIQUE = {
-    "dim_date": [["report_month"]],
-    "dim_payment_system": [["system_name"]],
-    "fact_upi_monthly": [["entity_code", "date_id"]],
-    "fact_payment_systems": [["entity_code", "date_id", "system_id"]],
-    "fact_news_sentiment": [],
-}
-NOT_NULL = {
-    "dim_date": ["date_id", "report_month", "month_num", "month_name", "quarter", "calendar_year",
-                 "financial_year", "fy_month_num"],
-    "dim_payment_system": ["system_name", "system_category", "full_name"],
-    "fact_upi_monthly": ["entity_code", "date_id"],
-    "fact_payment_systems": ["entity_code", "date_id", "system_id"],
-    "fact_news_sentiment": ["headline", "fraud_type"],
-}
-FK = [
-    ("fact_upi_monthly", "date_id", "dim_date", "date_id"),
-    ("fact_payment_systems", "date_id", "dim_date", "date_id"),
-    ("fact_payment_systems", "system_id", "dim_payment_system", "system_id"),
-    ("fact_news_sentiment", "date_id", "dim_date", "date_id"),
-]
 
-CHECK_SCHEMA = "table_name string, rule string, column_list string, violations bigint"
+
+def declared(name: str, df: DataFrame) -> DataFrame:
+    """The rows with the table's declared columns and types; Parquet files keep the declarations with them."""
+    rules = RULES[name]
+    about = lambda c: {"required": c in rules.required, "refers_to": rules.refers_to.get(c, ""), "table_comment": rules.comment}
+    columns = (c.rsplit(" ", 1) for c in rules.columns.split(", "))
+    return df.select(*(F.col(c).cast(kind).alias(c, metadata=about(c)) for c, kind in columns))
+
+
+def _key_checks(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> DataFrame:
+    """Violations of all rules of one table, from one pass over it.
+
+    The rows are counted by each key at once (grouping sets), and over all rows for the required columns.
+    """
+    rules, rows = RULES[name], tables[name]
+    sets = [("pk", (rules.key,))] + ([("unique", rules.unique)] if rules.unique else [])
+    sets += [("fk", (c,)) for c, target in rules.refers_to.items() if target.partition(".")[0] in tables]
+    columns = list(dict.fromkeys(c for _, key in sets for c in key))
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in rules.not_null]
+    grouped = rows.groupingSets([[], *([F.col(c) for c in key] for _, key in sets)], *columns).agg(
+        F.grouping_id(*columns).alias("level"), F.count("*").alias("n"), *nulls
+    )
+    # A column that a level leaves out has a bit in its number.
+    level = lambda key: sum(1 << k for k, c in enumerate(reversed(columns)) if c not in key)
+    violated = []
+    for rule, key in sets:
+        missing = reduce(or_, (F.col(c).isNull() for c in key))
+        bad = missing | (F.col("n") > 1) if rule == "pk" else ~missing & (F.col("n") > 1)
+        if rule == "fk":
+            parent, _, column = rules.refers_to[key[0]].partition(".")
+            found = f"_found_{key[0]}"
+            known = tables[parent].select(F.col(column).alias(key[0]), F.lit(True).alias(found)).distinct()
+            grouped = grouped.join(known, key[0], "left")
+            bad = ~missing & F.col(found).isNull()
+        violated.append((rule, ",".join(key), F.sum(F.when((F.col("level") == level(key)) & bad, F.col("n")))))
+    violated += [("not_null", c, F.sum(F.when(F.col("level") == level(()), F.col(f"null_{c}")))) for c in rules.not_null]
+    listed = F.array(*(F.struct(F.lit(rule).alias("rule"), F.lit(key).alias("column_list"), F.coalesce(n, F.lit(0)).alias("violations")) for rule, key, n in violated))
+    return grouped.agg(listed.alias("r")).select(F.lit(name).alias("table_name"), F.inline("r"))
 
 
 def build_integrity_checks(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per rule with its violation count; every count is an aggregate or an anti-join."""
-    parts: list[DataFrame] = []
-    for name, df in tables.items():
-        nn = NOT_NULL.get(name, [])
-        if nn:
-            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in nn])
-            stack = ", ".join(f"'{c}', `{c}`" for c in nn)
-            parts.append(
-                counts.selectExpr(f"stack({len(nn)}, {stack}) as (column_list, violations)").select(
-                    F.lit(name).alias("table_name"), F.lit("not_null").alias("rule"), "column_list",
-                    F.col("violations").cast("bigint").alias("violations"),
-                )
-            )
-        key_rules = [("pk", [PK[name]])] if name in PK else []
-        key_rules += [("unique", cols) for cols in UNIQUE.get(name, [])]
-        for rule, cols in key_rules:
-            any_null = None
-            for c in cols:
-                cond = F.col(c).isNull()
-                any_null = cond if any_null is None else any_null | cond
-            grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).withColumn("__null", any_null)
-            if rule == "pk":
-                bad = F.when(F.col("__null") | (F.col("n") > 1), F.col("n")).otherwise(0)
-            else:
-                bad = F.when(~F.col("__null") & (F.col("n") > 1), F.col("n")).otherwise(0)
-            parts.append(
-                grouped.agg(F.coalesce(F.sum(bad), F.lit(0)).cast("bigint").alias("violations")).select(
-                    F.lit(name).alias("table_name"), F.lit(rule).alias("rule"),
-                    F.lit(",".join(cols)).alias("column_list"), "violations",
-                )
-            )
-    for child, col, parent, pcol in FK:
-        if child not in tables or parent not in tables:
-            continue
-        keys = tables[parent].select(F.col(pcol).alias("__k")).distinct()
-        # Counted by key first, as few keys share all rows.
-        used = tables[child].filter(F.col(col).isNotNull()).groupBy(col).agg(F.count("*").alias("n"))
-        orphans = used.join(keys, F.col(col) == F.col("__k"), "left_anti")
-        parts.append(
-            orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
-                F.lit(child).alias("table_name"), F.lit("fk").alias("rule"), F.lit(col).alias("column_list"),
-                "violations",
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per rule of the given tables with its violation count."""
+    return reduce(DataFrame.unionByName, (_key_checks(spark, name, tables) for name in tables))
 
 
 def build_warehouse(
@@ -360,7 +377,7 @@ def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str)
     staged = {}
     for name, df in tables.items():
         path = f"{folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        declared(name, df).write.mode("overwrite").parquet(path)
         staged[name] = spark.read.parquet(path)
     return staged
 
@@ -424,18 +441,44 @@ def load_table(spark: SparkSession, tables_dir: str, name: str, root: str | None
     systems that are new since then need :func:`run_warehouse_refresh`.
     """
     root = warehouse_root(spark, root)
-    stored = {d: read_warehouse_table(spark, root, d) for d in DIMENSIONS} if current_version(spark, root) else {}
     folder = uuid.uuid4().hex
+    stored = {d: read_warehouse_table(spark, root, d) for d in DIMENSIONS} if current_version(spark, root) else {}
+    dropped = Observation("system_fact_dropped")
     if not stored:
         built = build_warehouse(spark, tables_dir)
         stored = stage_tables(spark, {d: built[d] for d in DIMENSIONS}, f"{root}/version={folder}")
-    fact = build_warehouse(spark, tables_dir, dimensions=stored)[name]
+    fact = build_warehouse(spark, tables_dir, dropped, dimensions=stored)[name]
     staged = stage_tables(spark, {name: fact}, f"{root}/version={folder}")
+    if name == "fact_payment_systems":
+        log_dropped(dropped)
     require_integrity(spark, stored | staged)
     _publish(spark, root, folder)
     return staged[name]
 
 
+def load_dimension(spark: SparkSession, name: str, rows: DataFrame, root: str) -> DataFrame:
+    """Validate a dimension and publish it in place of the one before. Returns the stored table.
+
+    Stored facts refer to a dimension by its keys, so it is replaced only if all of its old rows stay as they are;
+    otherwise :func:`run_warehouse_refresh` has to load all tables together.
+    """
+    folder = uuid.uuid4().hex
+    staged = stage_tables(spark, {name: rows}, f"{root}/version={folder}")
+    require_integrity(spark, staged)
+    if current_version(spark, root):
+        key = [RULES[name].key, *RULES[name].unique]
+        if not read_warehouse_table(spark, root, name).select(key).exceptAll(staged[name].select(key)).isEmpty():
+            raise ValueError(f"{name}: keys of stored rows would change; refresh the whole warehouse instead")
+    _publish(spark, root, folder)
+    return staged[name]
+
+
+def log_dropped(dropped: Observation) -> None:
+    d = dropped.get
+    log.info("system fact: %d master rows dropped for a missing month key, %d for a missing system key",
+             d.get("dropped_no_month", 0), d.get("dropped_no_system", 0))
+
+
 def run_warehouse_refresh(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Build all five tables, validate them, then publish them together as one new version.
 
@@ -443,15 +486,11 @@ def run_warehouse_refresh(spark: SparkSession, tables_dir: str, root: str | None
     published, after all five are written and every integrity count is zero; a failure
     before that leaves the previous version in place. Returns the row count of each table.
     """
-    from pyspark.sql import Observation
-
     root = warehouse_root(spark, root)
     version = uuid.uuid4().hex
     dropped = Observation("system_fact_dropped")
     staged = stage_tables(spark, build_warehouse(spark, tables_dir, dropped), f"{root}/version={version}")
-    d = dropped.get
-    log.info("system fact: %d master rows dropped for a missing month key, %d for a missing system key",
-             d.get("dropped_no_month", 0), d.get("dropped_no_system", 0))
+    log_dropped(dropped)
     require_integrity(spark, staged)
     _publish(spark, root, version)
     counts = None
@@ -466,3 +505,28 @@ def run_warehouse_refresh(spark: SparkSession, tables_dir: str, root: str | None
 def warehouse_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole load into the session's warehouse folder; returns one row count per table."""
     return run_warehouse_refresh(spark, tables_dir)
+
+
+def data_dictionary(spark: SparkSession, root: str) -> DataFrame:
+    """One row per table and column of a stored warehouse, from the declarations stored with the tables."""
+    found = None
+    for name in WAREHOUSE_TABLES:
+        rows = read_warehouse_table(spark, root, name)
+        columns = F.array(*(
+            F.struct(
+                F.lit(f.name).alias("column_name"), F.lit(position).alias("position"), F.lit(f.dataType.simpleString()).alias("data_type"),
+                F.lit(f.metadata["required"]).alias("required"), F.lit(f.metadata["refers_to"] or None).cast("string").alias("refers_to"),
+                F.count_if(F.col(f.name).isNull()).alias("null_count"), F.lit(f.metadata["table_comment"]).alias("table_comment"),
+            )
+            for position, f in enumerate(rows.schema, 1)
+        ))
+        part = rows.agg(columns.alias("c")).select(F.lit(name).alias("table_name"), F.inline("c"))
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
+def warehouse_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh a warehouse of its own and list its tables with types, required columns, keys and comments."""
+    root = new_run_dir(spark, "warehouse")
+    run_warehouse_refresh(spark, tables_dir, root)
+    return data_dictionary(spark, root)

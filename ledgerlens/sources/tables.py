@@ -10,9 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Standard CSV: a quote inside a quoted field is doubled, and outer white space is kept.
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 WORKBOOK_CELLS = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("entity_code", T.StringType()),
@@ -76,6 +73,11 @@ SYSTEM_LABELS = T.StructType([
     T.StructField("key_order", T.IntegerType()),
 ])
 
+WORKBOOK_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "workbook_cells": WORKBOOK_CELLS,
     "landed_files": LANDED_FILES,
@@ -85,6 +87,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "known_events": KNOWN_EVENTS,
     "fraud_keywords": FRAUD_KEYWORDS,
     "system_labels": SYSTEM_LABELS,
+    "workbook_files": WORKBOOK_FILES,
 }
 
 

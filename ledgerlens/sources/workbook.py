@@ -9,7 +9,7 @@ per worksheet row, in the shape of the landed worksheet-row table:
 
 Cells hold the stored text of each cell (shared and inline strings, or the cached value of a
 number or formula) by 0-based column; missing cells inside a row are NULL. A file that cannot be
-decoded yields one row with its ``error`` message and keeps the rows decoded before the failure.
+decoded to its end yields one row with its ``error`` message and no others.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerlens.sources.tables import read_table
 
 MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -93,21 +95,24 @@ def decode_workbook(content: bytes, max_row: int | None = None) -> Iterator[tupl
     """Yield (sheet_name, sheet_index, is_active, row_idx, cells) for every stored row.
 
     With ``max_row`` set, each sheet stops after that row, so large sheets are not read in full
-    when only their top is searched.
+    when only their top is searched. A sheet with rows only further down gives its first one, without cells.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
         sheets, active = _sheets(zf)
         for index, (name, part) in enumerate(sheets):
             data = zf.read(part)
-            next_row = 1
+            next_row, empty = 1, True
             for _, el in ET.iterparse(io.BytesIO(data), events=("end",)):
                 if el.tag != _tag("row"):
                     continue
                 r = int(el.get("r", next_row))
                 next_row = r + 1
                 if max_row is not None and r > max_row:
+                    if empty:
+                        yield name, index, index == active, r, []
                     break
+                empty = False
                 values: dict[int, str | None] = {}
                 pos = 0
                 for c in el.iter(_tag("c")):
@@ -129,8 +134,7 @@ def grid_mapper(max_row: int | None = None):
             rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
-                    for sheet_name, idx, is_active, r, cells in decode_workbook(bytes(content), max_row):
-                        rows.append((path, sheet_name, idx, is_active, r, cells, None))
+                    rows += [(path, *row, None) for row in list(decode_workbook(bytes(content), max_row))]
                 except Exception as exc:  # the failure stays with its file
                     rows.append((path, None, None, None, None, None, f"{type(exc).__name__}: {exc}"))
             out = pd.DataFrame(rows, columns=cols)
@@ -144,6 +148,11 @@ def decode_workbooks(files: DataFrame, max_row: int | None = None) -> DataFrame:
     return files.select("path", "content").mapInPandas(grid_mapper(max_row), GRID_SCHEMA)
 
 
+def workbook_grid_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Worksheet rows of the archived workbooks; a file that cannot be decoded has a row with its error."""
+    return decode_workbooks(read_table(spark, tables_dir, "workbook_files"))
+
+
 def read_workbooks(spark, folder: str, glob: str = "*.xlsx", max_row: int | None = None) -> DataFrame:
     """Decode the workbooks under a folder (recursively) with the binary file source."""
     files = (

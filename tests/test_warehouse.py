@@ -106,3 +106,40 @@ def test_stored_analyses_equal_those_from_landed_rows(spark, odd_dir):
         stored, direct = spark.read.parquet(f"{root}/analyses/{name}"), getattr(analytics, name)(spark, odd_dir)
         assert stored.count() == direct.count() == summary[name].row_count
         assert stored.exceptAll(direct).count() == 0
+
+
+def test_every_rule_counts_its_violations(spark):
+    dates = spark.createDataFrame([(1, "a"), (2, "b")], "date_id int, report_month string")
+    news = spark.createDataFrame(
+        [(1, 1, "h", "f"), (1, 9, None, "f"), (None, 9, "h", "f"), (4, None, None, None)], "id bigint, date_id int, headline string, fraud_type string"
+    )
+    facts = spark.createDataFrame([(1, "A", 1), (2, "A", 1), (3, None, 1), (4, None, 1), (5, "B", 7)], "id bigint, entity_code string, date_id int")
+    rows = {name: df for name, df in (("dim_date", dates), ("fact_news_sentiment", news), ("fact_upi_monthly", facts))}
+    rows["dim_date"] = dates.selectExpr("date_id", "report_month", *(f"1 as {c}" for c in warehouse.RULES["dim_date"].not_null[2:]))
+    found = {(r.table_name, r.rule, r.column_list): r.violations for r in warehouse.build_integrity_checks(spark, rows).collect()}
+    assert {k: v for k, v in found.items() if v} == {
+        ("fact_news_sentiment", "pk", "id"): 3, ("fact_news_sentiment", "fk", "date_id"): 2,
+        ("fact_news_sentiment", "not_null", "headline"): 2, ("fact_news_sentiment", "not_null", "fraud_type"): 1,
+        ("fact_upi_monthly", "unique", "entity_code,date_id"): 2, ("fact_upi_monthly", "fk", "date_id"): 1, ("fact_upi_monthly", "not_null", "entity_code"): 2,
+    }
+    none = {k: df.limit(0) for k, df in rows.items()}
+    assert {r.violations for r in warehouse.build_integrity_checks(spark, none).collect()} == {0}
+
+
+def test_dictionary_reads_the_declarations_stored_with_the_tables(spark, odd_dir):
+    found = {(r.table_name, r.column_name): r for r in warehouse.warehouse_dictionary(spark, odd_dir).collect()}
+    assert {t for t, _ in found} == set(warehouse.WAREHOUSE_TABLES)
+    r = found["fact_payment_systems", "system_id"]
+    assert (r.position, r.data_type, r.required, r.refers_to, r.null_count) == (4, "int", True, "dim_payment_system.system_id", 0)
+    assert found["fact_upi_monthly", "value_cr"].data_type == "decimal(15,2)" and found["fact_news_sentiment", "date_id"].null_count > 0
+    assert all(r.table_comment and not (r.required and r.null_count) for r in found.values())
+
+
+def test_a_dimension_is_replaced_only_if_its_keys_stay(spark):
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    systems = lambda *names: spark.createDataFrame([(k, n, "Retail", n, None) for k, n in enumerate(names, 1)], warehouse.RULES["dim_payment_system"].columns)
+    warehouse.load_dimension(spark, "dim_payment_system", systems("UPI", "NEFT"), root)
+    assert warehouse.load_dimension(spark, "dim_payment_system", systems("UPI", "NEFT", "IMPS"), root).count() == 3
+    with pytest.raises(ValueError, match="keys"):
+        warehouse.load_dimension(spark, "dim_payment_system", systems("IMPS", "UPI", "NEFT"), root)
+    assert warehouse.read_warehouse_table(spark, root, "dim_payment_system").count() == 3
