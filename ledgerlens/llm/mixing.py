@@ -1,13 +1,12 @@
 """Mix sources to target weights by systematic sampling.
 
-Every source gets a target number of words. Its documents are put in classes of like size, and each
-class, from the largest documents down, gets a whole number of copies that brings the words taken
-so far as close to the target as it can; what is over or short passes to the next class. Within a
-class every document has the same expected copies. Their running sum starts at one random offset,
-and a document is taken once for every whole number that the sum crosses.
-
-The running sum is distributed: a class is dealt to small runs by id hash, each run is numbered on
-its own, and the runs' totals give the offsets. A source that holds most rows is spread over as
+Every source gets a target number of words, and each of its documents the same expected copies: target over size of the
+source. The documents stand in order of size, and the running sum of their expected copies starts at one random offset;
+a document is taken once for every whole number that the sum crosses. Neighbours in the order are of like size, so the
+words taken come near the target, up to about the longest document of the source.
+
+The running sum is distributed: documents of like size are dealt to small runs by id hash, each run is numbered on
+its own, and the runs' totals place them. A source that holds most rows is spread over as
 many runs as its size needs.
 """
 
@@ -20,6 +19,8 @@ from ledgerlens.session import checkpointed_job
 
 #: Documents in one run of the running sum, about.
 RUN_ROWS = 100_000
+#: Steps in one expected copy.
+STEPS = 1 << 20
 
 
 def source_targets(sources: DataFrame, most: float = 3.0) -> DataFrame:
@@ -45,24 +46,6 @@ def source_targets(sources: DataFrame, most: float = 3.0) -> DataFrame:
     )
 
 
-def _class_copies(classes: DataFrame) -> DataFrame:
-    """From rows (_source, _class, rows, words) and each source's rate, the copies that each class gives."""
-    state = "struct<over:double, classes:array<struct<_class:int, rows:bigint, copies:bigint>>>"
-
-    def add(done, c):
-        wanted = done["over"] + c["words"] * c["rate"]
-        even = F.when(c["words"] > 0, wanted * c["rows"] / c["words"]).otherwise(c["rows"] * c["rate"])
-        copies = F.least(F.greatest(F.round(even), F.lit(0)), 3 * c["rows"]).cast("long")
-        given = F.struct(c["_class"].alias("_class"), c["rows"].alias("rows"), copies.alias("copies"))
-        return F.struct(
-            (wanted - copies * c["words"] / c["rows"]).alias("over"), F.concat(done["classes"], F.array(given)).alias("classes")
-        ).cast(state)
-
-    largest_first = F.sort_array(F.collect_list(F.struct("_class", "rows", "words", "rate")), asc=False)
-    start = F.struct(F.lit(0.0).alias("over"), F.array().alias("classes")).cast(state)
-    return classes.groupBy("_source").agg(largest_first.alias("c")).select("_source", F.inline(F.aggregate("c", start, add)["classes"]))
-
-
 def word_count(text: Column) -> Column:
     """The number of words of a text; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
@@ -91,34 +74,34 @@ def mix_sources(
         "size": word_count(F.col(text_col)) if text_col else F.col("size"),
         "_source": F.struct(F.col(source_col).alias("name")),
     }).withColumn("_class", F.floor(8 * F.log2(F.col("size") + 1)).cast("int"))
-    classes = rows.groupBy("_source", "_class").agg(F.count("*").alias("rows"), F.sum("size").alias("words")).checkpoint()
+    classes = rows.groupBy("_source", "_class").agg(F.count("*").alias("_rows"), F.sum("size").alias("words")).checkpoint()
     totals = classes.groupBy("_source.name").agg(F.sum("words").alias("source_size")).withColumnRenamed("name", "source")
     targets = source_targets(totals).select(F.struct(F.col("source").alias("name")).alias("_source"), "source_size", "target").checkpoint()
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    # Expected copies in steps of 1 / STEPS, so the running sum is exact.
+    rate = F.when(F.col("source_size") > 0, F.round(F.col("target") / F.col("source_size") * STEPS)).otherwise(0).cast("long")
     # One row for each source and size class, of which a source has 200 or so.
-    given = _class_copies(classes.join(targets, "_source").withColumn("rate", rate)).join(targets, "_source").select(
-        "_source", "_class", F.col("rows").alias("_rows"), F.col("copies").alias("_copies"), "source_size", "target"
-    ).checkpoint()
+    given = classes.join(targets, "_source").select("_source", "_class", "_rows", rate.alias("_rate"), "source_size", "target")
 
     run = ["_source", "_class", "_part"]
     part = F.pmod(F.xxhash64(F.lit(seed), id_col), F.ceil(F.col("_rows") / RUN_ROWS))
     dealt = rows.join(given, ["_source", "_class"]).withColumn("_part", part)
-    earlier = Window.partitionBy("_source", "_class").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_source").orderBy("_class", "_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = dealt.groupBy(run).agg(F.count("*").alias("n")).select(*run, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_before"))
-    start = F.pmod(F.xxhash64(F.lit(seed), "_source.name", "_class"), F.col("_rows"))
-    crossed = F.expr("(_place * _copies + _start) div _rows - ((_place - 1) * _copies + _start) div _rows")
+    start = F.pmod(F.xxhash64(F.lit(seed), "_source.name"), F.lit(STEPS))
+    crossed = F.expr(f"(_place * _rate + _start) div {STEPS} - ((_place - 1) * _rate + _start) div {STEPS}")
     return (
         dealt.withColumn("_place", F.row_number().over(Window.partitionBy(run).orderBy("size", id_col)))
         .join(offsets, run).withColumns({"_place": F.col("_place") + F.col("_before"), "_start": start})
         .withColumn("copies", crossed).withColumn("taken", F.col("size") * F.col("copies"))
-        .drop(*run, "_rows", "_copies", "_before", "_place", "_start")
+        .drop(*run, "_rows", "_rate", "_before", "_place", "_start")
     )
 
 
 def mixed_documents(docs: DataFrame, *, seed: int = 0) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with the columns of ``docs``."""
-    taken = mix_sources(docs, seed=seed).where("copies > 0")
-    return taken.withColumn("copies", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    """The mix itself: every document as often as it is taken, with the columns of ``docs`` as they are."""
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("_document"))
+    taken = mix_sources(rows, text_col=None, seed=seed).where("copies > 0")
+    return taken.select("_document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("_document.*")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,9 @@ to the number of grades.
 
 Training labels say only toxic or not. Toxic rows are graded 1 to 3 by how often they use the
 words that mark toxic rows (see :func:`severity_grades`).
+
+A quarter of the labelled rows is kept out of the fit. The chance from which a document counts as toxic is
+the one that best parts toxic from other rows among these.
 """
 
 from __future__ import annotations
@@ -33,6 +36,8 @@ TRAINING_ROWS = 2000
 class SeverityModel:
     weights: np.ndarray
     thresholds: np.ndarray
+    #: The chance of toxicity from which a document counts as toxic.
+    cut: float = 0.5
 
 
 def _features(texts: pa.Array):
@@ -88,7 +93,7 @@ def severity_grades(toxic: np.ndarray, row: np.ndarray, feature: np.ndarray, cou
 
 
 def fit_ordinal(
-    grade: np.ndarray, row: np.ndarray, feature: np.ndarray, value: np.ndarray, penalty: float = 1e-3, rounds: int = 400
+    grade: np.ndarray, row: np.ndarray, feature: np.ndarray, value: np.ndarray, penalty: float = 3e-3, rounds: int = 400
 ) -> SeverityModel:
     """Weights and ordered thresholds of greatest likelihood under an L1 penalty, by proximal Adagrad."""
     n, size = len(grade), 1 << BUCKET_BITS
@@ -120,6 +125,21 @@ def fit_ordinal(
     return SeverityModel(full, thresholds)
 
 
+def _above(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+    """Per row the chances that its grade lies above each threshold."""
+    return 1 / (1 + np.exp(-np.clip(score[:, None] - thresholds, -30, 30)))
+
+
+def best_cut(chance: np.ndarray, toxic: np.ndarray) -> float:
+    """The chance that best parts toxic rows from others: most caught less most removed, halfway to the next lower row."""
+    if not toxic.any() or toxic.all():
+        return 0.5
+    cuts = np.unique(chance)
+    below = lambda rows: np.searchsorted(np.sort(chance[rows]), cuts) / rows.sum()
+    best = int((below(~toxic) - below(toxic)).argmax())
+    return float(cuts[max(0, best - 1) : best + 1].mean())
+
+
 def train_severity(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRAINING_ROWS) -> SeverityModel:
     """Fit on at most ``rows_per_label`` toxic and as many other rows, chosen by a hash of the id.
 
@@ -130,16 +150,22 @@ def train_severity(docs: DataFrame, labels: DataFrame, rows_per_label: int = TRA
     chosen = [known.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label) for k in (0, 1)]
     # At most 2 x rows_per_label short rows are broadcast, so the documents are read without a shuffle.
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-    found = sample.select("toxic", _feature_counts()("text").alias("f")).select("toxic", "f.*").toArrow()
-    toxic = found["toxic"].to_numpy() == 1
-    if not toxic.any() or toxic.all():
+    kept_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 0
+    found = sample.select("toxic", kept_out.alias("test"), _feature_counts()("text").alias("f")).select("toxic", "test", "f.*").toArrow()
+    toxic, test = found["toxic"].to_numpy() == 1, found["test"].to_numpy()
+    fit = ~test if 0 < toxic[~test].sum() < (~test).sum() else np.ones(len(test), bool)
+    if not toxic[fit].any() or toxic[fit].all():
         return SeverityModel(np.zeros(1 << BUCKET_BITS, np.float32), np.full(GRADES, 30.0))
     row = np.repeat(np.arange(len(toxic)), pc.list_value_length(found["bucket"]).to_numpy())
     feature, count = (pc.list_flatten(found[c]).to_numpy() for c in ("bucket", "count"))
-    model = fit_ordinal(severity_grades(toxic, row, feature, count), row, feature, np.log1p(count))
+    learnt, place = fit[row], np.cumsum(fit) - 1
+    rows = place[row[learnt]], feature[learnt]
+    model = fit_ordinal(severity_grades(toxic[fit], *rows, count[learnt]), *rows, np.log1p(count[learnt]))
     # The sample holds more toxic rows than the labels do; the thresholds move by the log of the odds between them.
-    share = known.agg(F.avg("toxic")).first()[0]
-    return SeverityModel(model.weights, model.thresholds + np.log((1 - share) / share * toxic.mean() / (1 - toxic.mean())))
+    share, sampled = known.agg(F.avg("toxic")).first()[0], toxic[fit].mean()
+    thresholds = model.thresholds + np.log((1 - share) / share * sampled / (1 - sampled))
+    chance = _above(np.bincount(row, weights=np.log1p(count) * model.weights[feature], minlength=len(toxic)), thresholds)[:, 0]
+    return SeverityModel(model.weights, thresholds, best_cut(chance[test], toxic[test]))
 
 
 def severity(model: SeverityModel):
@@ -156,20 +182,23 @@ def severity(model: SeverityModel):
             used = weights[bucket] != 0
             text, bucket, count = _counted(text[used], bucket[used])
             scores.append(np.bincount(text, weights=np.log1p(count) * weights[bucket], minlength=n))
-        above = 1 / (1 + np.exp(-np.clip(np.concatenate(scores)[:, None] - model.thresholds, -30, 30)))
+        above = _above(np.concatenate(scores), model.thresholds)
         return pa.StructArray.from_arrays([pa.array(above.sum(axis=1)), pa.array(above[:, 0])], ["severity", "toxic_chance"])
 
     return of.asNondeterministic()
 
 
 def toxic_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """Per input row: doc_id, severity (0 to 3), toxic_chance (0 to 1) and toxic (chance of at least 0.5)."""
-    return docs.select("doc_id", severity(model)("text").alias("s")).select("doc_id", "s.*", (F.col("s.toxic_chance") >= 0.5).alias("toxic"))
+    """Per input row: doc_id, severity (0 to 3), toxic_chance (0 to 1) and toxic (at least the model's cut)."""
+    return docs.select("doc_id", severity(model)("text").alias("s")).select("doc_id", "s.*", (F.col("s.toxic_chance") >= model.cut).alias("toxic"))
 
 
 def without_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
-    """The documents, all columns as they are, whose chance of toxicity is below 0.5."""
-    return docs.where(severity(model)("text")["toxic_chance"] < 0.5)
+    """The documents, all columns as they are, whose chance of toxicity is below the model's cut.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
+    return docs.where(severity(model)("text")["toxic_chance"] < model.cut)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,11 +6,12 @@ import itertools
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import contained_items, without_contained_items
 from ledgerlens.llm.quality import PIECE, SAMPLE_CHARS, document_quality, quality_score, spread_sample, train_quality
-from ledgerlens.llm.toxicity import GRADES, fit_ordinal, toxic_severity, train_severity, without_toxic
+from ledgerlens.llm.toxicity import GRADES, best_cut, fit_ordinal, toxic_severity, train_severity, without_toxic
 from tests.llm.conftest import prose
 
 
@@ -70,3 +71,9 @@ def test_quality_on_labels_that_training_has_not_seen(spark, data_root, odd_docs
     unfitted = train_quality(no_docs, labels.limit(0))
     scores = odd_docs.select(quality_score(unfitted)("text").alias("s")).collect()
     assert [r.s for r in scores] == [0.5] * odd_docs.count()
+
+
+def test_best_cut():
+    chance, toxic = np.array([0.01, 0.02, 0.3, 0.1, 0.2, 0.9]), np.array([0, 0, 0, 1, 1, 1], bool)
+    assert best_cut(chance, toxic) == pytest.approx(0.06)
+    assert best_cut(chance[:3], toxic[:3]) == 0.5

@@ -26,9 +26,28 @@ def test_taken_words_come_near_the_targets(spark):
     assert mixed_documents(docs).count() == found.agg(F.sum("copies")).first()[0]
 
 
+def test_a_running_sum_over_each_source_gives_the_copies(spark):
+    words = lambda i: 1 + i * i % 97
+    rows = [(i, "w " * words(i), "ab"[i % 5 == 0]) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    never = set(range(400))
+    for seed in range(8):
+        found = {r.doc_id: r for r in mix_sources(docs, seed=seed).collect()}
+        never -= {i for i, r in found.items() if r.copies}
+        for source in "ab":
+            own = sorted((words(i), i) for i, _, s in rows if s == source)
+            rate = found[own[0][1]].target / sum(n for n, _ in own)
+            # The first document taken tells where the sum begins, up to one document.
+            taken = np.cumsum([found[i].copies for _, i in own])
+            off = taken - rate * np.arange(1, len(own) + 1)
+            assert off.max() - off.min() <= 1 + 1e-3 and abs(off).max() <= 1 + 1e-3
+            assert abs(sum(found[i].taken for _, i in own) - found[own[0][1]].target) <= 2 * 97
+    assert len(never) < 20
+
+
 def test_mix_of_odd_rows(odd_docs, no_docs):
     assert mix_sources(odd_docs).count() == odd_docs.count()
-    assert mixed_documents(odd_docs).columns == odd_docs.columns
+    assert set(mixed_documents(odd_docs).collect()) <= set(odd_docs.collect())
     assert mix_sources(no_docs).count() == 0
 
 
