@@ -5,8 +5,9 @@ place on the Hilbert curve through that cube, where neighbours on the curve are
 cube, and the order is cut into shards of nearly equal bytes. Each shard so covers a compact range
 of every column, which a reader can skip by its minimum and maximum.
 
-Equal texts take the metadata of the smallest document among them and stand together; they stay in
-one shard unless they are too large for that. Running sums are computed within small runs of the
+Equal texts take the metadata of the smallest document among them and stay in one shard as long as they fit there.
+Groups of equal texts with more than a twentieth of a shard's bytes, of which there can't be many, get their shards
+first; the curve then fills what room is left. Running sums are computed within small runs of the
 order, and the runs' totals place them, so no task has to hold more than a run.
 """
 
@@ -22,8 +23,8 @@ from ledgerlens.session import checkpointed_job
 BITS = 5
 #: Documents in one run, about.
 RUN_ROWS = 100_000
-#: Equal texts stay whole up to this part of a shard's bytes.
-WHOLE = 0.1
+#: Groups of equal texts above this part of a shard's bytes get their shards first.
+LARGE = 0.05
 
 
 def hilbert_index(axes: np.ndarray, bits: int) -> np.ndarray:
@@ -67,6 +68,20 @@ def _steps(rows: DataFrame, column: str) -> DataFrame:
     return values.select("value", F.floor(rank * (1 << BITS) / F.count("*").over(Window.partitionBy())).cast("int").alias(f"{column}_step"))
 
 
+def shards_of_groups(sizes: list[int], shards: int, share: float) -> tuple[list[int | None], list[float]]:
+    """A shard for each group, the largest first, and the room left in every shard.
+
+    A group goes where most room is; one that doesn't fit there gets None.
+    """
+    room, found = [share] * shards, [None] * len(sizes)
+    for k in sorted(range(len(sizes)), key=lambda k: -sizes[k]):
+        emptiest = max(range(shards), key=lambda i: room[i])
+        if sizes[k] <= room[emptiest]:
+            found[k] = emptiest
+            room[emptiest] -= sizes[k]
+    return found, room
+
+
 @checkpointed_job
 def shard_documents(
     docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source"
@@ -91,29 +106,36 @@ def shard_documents(
 
     total = groups.agg(F.sum(F.col("size") * F.col("_copies"))).first()[0] or 0
     share = max(1.0, total / shards)
+    group_bytes = F.col("size") * F.col("_copies")
+    # Fewer than shards / LARGE rows can be this large.
+    large = groups.where((group_bytes > LARGE * share) & (group_bytes <= share)).select(*same, group_bytes.alias("bytes")).orderBy("bytes", *same).collect()
+    own, room = shards_of_groups([r["bytes"] for r in large], shards, share)
+    given = docs.sparkSession.createDataFrame(
+        [(*r[:3], k) for r, k in zip(large, own, strict=True) if k is not None], "_text bigint, size bigint, text_crc32 bigint, _own int"
+    )
+    ends = F.array(*(F.lit(float(x)) for x in np.cumsum(room)[:-1])) if shards > 1 else F.array().cast("array<double>")
     # One row for each cell of the cube at most: 32,768.
     cells = groups.groupBy("_cell").agg(F.ceil(F.sum("_copies") / RUN_ROWS).alias("_runs"))
-    whole = F.col("size") * F.col("_copies") <= WHOLE * share
+    whole = group_bytes <= LARGE * share
     part = F.when(whole, 0).otherwise(1 + F.pmod(F.xxhash64(id_col), F.ceil(F.col("_copies") / RUN_ROWS)))
     placed = (
-        rows.drop("shard", "slot").join(groups.join(F.broadcast(cells), "_cell"), same)
+        rows.drop("shard", "slot").join(groups.join(F.broadcast(cells), "_cell").join(F.broadcast(given), same, "left"), same)
         .withColumn("_run", F.struct("_cell", F.pmod("_text", "_runs").alias("of_cell"), part.alias("part")))
+        .withColumn("_bytes", F.when(F.col("_own").isNull(), F.col("size")).otherwise(0))
     )
     before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = placed.groupBy("_run").agg(F.sum("size").alias("bytes"), F.count("*").alias("n")).select(
-        "_run", F.coalesce(F.sum("bytes").over(before), F.lit(0)).alias("_bytes_before"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_rows_before")
-    )
+    runs = placed.groupBy("_run").agg(F.sum("_bytes").alias("n")).select("_run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_bytes_before"))
     by_text = Window.partitionBy("_run").orderBy(*same)
     by_row = Window.partitionBy("_run").orderBy(*same, id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    middle = F.when(whole, F.sum("size").over(by_text) - F.col("size") * F.col("_copies") / 2).otherwise(F.sum("size").over(by_row) - F.col("size") / 2)
-    cut = placed.join(runs, "_run").select(
-        "*",
-        F.least(F.floor((F.col("_bytes_before") + middle) / share), F.lit(shards - 1)).cast("int").alias("shard"),
-        (F.row_number().over(Window.partitionBy("_run").orderBy(*same, id_col)) + F.col("_rows_before") - 1).alias("_place"),
+    middle = F.when(whole, F.sum("_bytes").over(by_text) - F.col("_bytes") * F.col("_copies") / 2).otherwise(F.sum("_bytes").over(by_row) - F.col("_bytes") / 2)
+    cut = placed.join(runs, "_run").withColumn("_at", F.col("_bytes_before") + middle).withColumn(
+        "shard", F.coalesce("_own", F.size(F.filter(ends, lambda end: end <= F.col("_at"))))
     )
-    firsts = cut.groupBy("shard").agg(F.min("_place").alias("_shard_first"))
-    work = ["_text", "_copies", "_cell", "_runs", "_run", "_bytes_before", "_rows_before", "_place", "_shard_first"]
-    return cut.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("_place") - F.col("_shard_first")).drop(*work)
+    in_shard = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = cut.groupBy("shard", "_run").agg(F.count("*").alias("n")).select("shard", "_run", F.coalesce(F.sum("n").over(in_shard), F.lit(0)).alias("_first"))
+    place = F.row_number().over(Window.partitionBy("shard", "_run").orderBy(*same, id_col)) - 1
+    work = ["_text", "_copies", "_cell", "_runs", "_own", "_run", "_bytes", "_bytes_before", "_at", "_first", "_place"]
+    return cut.withColumn("_place", place).join(firsts, ["shard", "_run"]).withColumn("slot", F.col("_place") + F.col("_first")).drop(*work)
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.mixing import mix_sources, mixed_documents, source_targets
-from ledgerlens.llm.sharding import hilbert_index, shard_documents
+from ledgerlens.llm.sharding import hilbert_index, shard_documents, shards_of_groups
 from tests.llm.conftest import prose
 
 
@@ -68,3 +68,21 @@ def test_shards_are_even_and_gapless(spark, odd_docs, no_docs):
     odd = shard_documents(odd_docs).toPandas()
     assert len(odd) == odd_docs.count() and all(sorted(s) == list(range(len(s))) for _, s in odd.groupby("shard").slot)
     assert shard_documents(no_docs).count() == 0
+
+
+def test_equal_texts_stay_together_while_they_fit(spark):
+    # 4 shards of 25,000 bytes: groups of a half, a third and a tenth of a shard, one of more than a shard, and single texts.
+    copies = {"half": 125, "third": 80, "tenth": 25, "more": 300}
+    texts = [name.ljust(99, "x") for name, n in copies.items() for _ in range(n)] + [prose(i, 30)[:99].ljust(99) for i in range(470)]
+    docs = spark.createDataFrame([(i, t, "en", "abc"[i % 3]) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    found = shard_documents(docs, shards=4).toPandas()
+    found["kind"] = found.text.str.rstrip("x ")
+    assert found[found.kind.isin(["half", "third", "tenth"])].groupby("kind").shard.nunique().max() == 1
+    assert found[found.kind == "more"].shard.nunique() > 1
+    sizes = found.groupby("shard")["size"].sum()
+    assert len(sizes) == 4 and sizes.max() < 1.1 * sizes.min()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in found.groupby("shard").slot)
+
+
+def test_large_groups_get_the_emptiest_shards():
+    assert shards_of_groups([6, 9, 5, 4, 10], 2, 12) == ([None, 1, None, None, 0], [2, 3])
