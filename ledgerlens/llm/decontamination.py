@@ -5,7 +5,8 @@ nothing. Items are therefore partitioned by size. For each size class a document
 stretches as long as the class's largest item, and two neighbouring stretches form a window, so
 every passage of that length lies whole in some window. A window that shares a MinHash value with
 an item makes the document a candidate, which is verified by the exact share of the item's
-shingles found anywhere in the document.
+shingles found anywhere in the document. Items of fewer words than a shingle are looked up as word runs of
+their own length.
 
 The items are the query set: they are sent to the tasks in blocks of bounded size, and each block
 is one pass over the documents without any shuffle of texts.
@@ -29,11 +30,22 @@ _SEEDS = mix(np.arange(1001, 1001 + HASHES, dtype=np.uint64) * BASE) | np.uint64
 
 
 class ItemIndex:
-    """Shingle sets of a block of items, and the MinHash values of each size class."""
+    """Shingle sets of a block of items, and the MinHash values of each size class.
 
-    def __init__(self, items: list[tuple[int, str]], shingle_words: int):
-        sets = shingle_sets(pa.array([t for _, t in items], pa.string()), shingle_words)
-        filled = [(i, s) for (i, _), s in zip(items, sets, strict=True) if len(s)]
+    With ``runs``, items of fewer words than a shingle are kept apart by their length, as hashes of all their words.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], shingle_words: int, runs: bool = True):
+        texts = pa.array([t for _, t in items], pa.string())
+        words = np.concatenate([np.empty(0, int), *(np.diff(word_hashes(*s)[1]) for s in text_slices(texts))])
+        self.runs: dict[int, tuple[np.ndarray, list[int]]] = {}
+        filled = []
+        for (i, _), s, n in zip(items, shingle_sets(texts, shingle_words), words, strict=True):
+            if runs and 0 < n < shingle_words:
+                hashes, ids = self.runs.get(int(n), (np.empty(0, np.uint64), []))
+                self.runs[int(n)] = np.append(hashes, s), [*ids, i]
+            elif n:
+                filled.append((i, s))
         self.ids, self.sets = [i for i, _ in filled], [s for _, s in filled]
         self.classes = []
         size_class = np.array([int(len(s) - 1).bit_length() for s in self.sets], int)
@@ -69,6 +81,16 @@ class ItemIndex:
         return np.unique(np.concatenate(found), axis=0)
 
 
+    def run_hits(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Distinct pairs (text, item id) of texts that hold all words of a short item in a row."""
+        for length, (hashes, ids) in self.runs.items():
+            values, bounds = shingle_hashes(words, offsets, length)
+            places = np.flatnonzero(np.isin(values, hashes))
+            text = np.searchsorted(bounds, places, side="right") - 1
+            for t, value in sorted(set(zip(text.tolist(), values[places].tolist(), strict=True))):
+                yield from ((t, ids[k]) for k in np.flatnonzero(hashes == np.uint64(value)))
+
+
 def _item_hits(index: ItemIndex, shingle_words: int, percent: int):
     """Column function: text to the items it contains, each with its share of shingles found."""
 
@@ -76,8 +98,11 @@ def _item_hits(index: ItemIndex, shingle_words: int, percent: int):
     def of(texts: pa.Array) -> pa.Array:
         out: list[list[dict]] = []
         for data, offsets in text_slices(texts):
-            values, bounds = shingle_hashes(*word_hashes(data, offsets), shingle_words)
+            words = word_hashes(data, offsets)
+            values, bounds = shingle_hashes(*words, shingle_words)
             hits: list[list[dict]] = [[] for _ in offsets[1:]]
+            for text, item_id in index.run_hits(*words):
+                hits[text].append({"item_id": item_id, "containment": 1.0})
             before, own = -1, values[:0]
             for text, item in index.candidates(values, bounds):
                 if text != before:
@@ -109,7 +134,7 @@ def contained_items(
     """Rows (id, item_id, containment): items with at least ``percent`` / 100 of their shingles in a document.
 
     ``items`` has ``item_id`` and ``text``. Items or documents without words match nothing; an item
-    of fewer words than a shingle matches only documents that consist of just those words. Items
+    of fewer words than a shingle matches documents that hold all its words in a row. Items
     without an id are left out. Repeated documents and repeated items give repeated rows.
     """
     found = None
@@ -121,9 +146,12 @@ def contained_items(
 
 
 def without_contained_items(docs: DataFrame, items: DataFrame, text_col: str = "text", *, percent: int = 80) -> DataFrame:
-    """The documents, all columns as they are, that contain no item; null and empty texts stay."""
+    """The documents, all columns as they are, that contain no item; null and empty texts stay.
+
+    A few words in a row say little, so an item of fewer than five words only removes documents that consist of it.
+    """
     for block in _blocks(items.where("item_id is not null and text is not null").select("item_id", "text")):
-        docs = docs.where(F.size(_item_hits(ItemIndex(block, 5), 5, percent)(text_col)) == 0)
+        docs = docs.where(F.size(_item_hits(ItemIndex(block, 5, runs=False), 5, percent)(text_col)) == 0)
     return docs
 
 

@@ -250,13 +250,31 @@ def near_duplicates(
     )
 
 
-def without_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """Add ``_id``: the ``doc_id``, but for texts that share one with a different text all but one get an id of their own.
+
+    Ids made here are above 2**62, so that a group's smallest id is a document's where it can be.
+    """
+    text_hash = F.xxhash64("text")
+    shared = (
+        docs.where("doc_id is not null").groupBy("doc_id").agg(F.min(text_hash).alias("_first"), F.max(text_hash).alias("_last"))
+        .where("_first < _last").drop("_last").checkpoint()
+    )
+    if shared.isEmpty():
+        return docs.withColumn("_id", F.col("doc_id"))
+    own = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    return docs.join(shared, "doc_id", "left").withColumn("_id", F.when(text_hash != F.col("_first"), own).otherwise(F.col("doc_id"))).drop("_first")
+
+
+@checkpointed_job
+def without_near_duplicates(docs: DataFrame, *, shingle_words: int = 2, percent: int = 80) -> DataFrame:
     """The documents, all columns as they are, that :func:`near_duplicates` keeps: one of each group.
 
-    Of rows that repeat both id and text one stays.
+    Different texts that share an id are judged apart. Of rows that repeat both id and text one stays.
     """
-    dropped = near_duplicates(docs, shingle_words=shingle_words, percent=percent).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    rows = with_own_ids(docs)
+    dropped = near_duplicates(rows, "_id", shingle_words=shingle_words, percent=percent).where("not kept").select("_id").distinct()
+    return rows.join(dropped, "_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

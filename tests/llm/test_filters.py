@@ -26,6 +26,15 @@ def test_short_items_are_found_inside_long_documents(spark):
     assert contained_items(docs, items.limit(0)).count() == 0
 
 
+def test_items_of_a_few_words_are_found_as_runs(spark):
+    docs = [(1, "so it was  The Red fox, again"), (2, "the red"), (3, "red the fox, the"), (4, "the red fox,"), (5, "a the red")]
+    items = [(10, "the red fox,"), (11, "The Red"), (12, "again"), (13, "the red"), (14, "fox, again so it")]
+    docs, items = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = sorted((r.doc_id, r.item_id) for r in contained_items(docs, items).collect())
+    assert found == [(1, 10), (1, 11), (1, 12), (1, 13), (2, 11), (2, 13), (4, 10), (4, 11), (4, 13), (5, 11), (5, 13)]
+    assert sorted(r.doc_id for r in without_contained_items(docs, items).collect()) == [1, 3, 5]
+
+
 def test_partly_copied_items_match_the_exact_share(spark):
     item = prose(7, 100).split()
     docs = [(k, " ".join(prose(50 + k, 300).split() + item[: 100 - k])) for k in range(0, 40, 4)]

@@ -53,3 +53,9 @@ def test_odd_rows(odd_docs, no_docs):
 
 def test_pairs_are_dropped_only_when_the_threshold_is_implausible():
     assert 0 < least_matches(24, 80, 1e-4) < least_matches(120, 80, 1e-4) < 96
+
+
+def test_a_different_text_with_a_repeated_id_stays(spark):
+    rows = [(1, prose(1, 50)), (2, prose(1, 50) + " end"), (2, prose(2, 50)), (3, None), (3, None)]
+    kept = without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text or "") for r in kept) == sorted([rows[0], rows[2], (3, "")])
