@@ -31,6 +31,9 @@ STEMS = (4, 5, 6, 7)
 #: Most labelled rows of either kind that training reads.
 TRAINING_ROWS = 2000
 
+#: Losing a share of the clean rows is as bad as missing so many times that share of the toxic ones.
+CLEAN_WEIGHT = 5
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -131,12 +134,12 @@ def _above(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
 
 
 def best_cut(chance: np.ndarray, toxic: np.ndarray) -> float:
-    """The chance that best parts toxic rows from others: most caught less most removed, halfway to the next lower row."""
+    """The chance that best parts toxic rows from others, halfway to the next lower row."""
     if not toxic.any() or toxic.all():
         return 0.5
     cuts = np.unique(chance)
     below = lambda rows: np.searchsorted(np.sort(chance[rows]), cuts) / rows.sum()
-    best = int((below(~toxic) - below(toxic)).argmax())
+    best = int((CLEAN_WEIGHT * below(~toxic) - below(toxic)).argmax())
     return float(cuts[max(0, best - 1) : best + 1].mean())
 
 

@@ -84,5 +84,5 @@ def test_quality_on_labels_that_training_has_not_seen(spark, data_root, odd_docs
 
 def test_best_cut():
     chance, toxic = np.array([0.01, 0.02, 0.3, 0.1, 0.2, 0.9]), np.array([0, 0, 0, 1, 1, 1], bool)
-    assert best_cut(chance, toxic) == pytest.approx(0.06)
+    assert best_cut(chance, toxic) == pytest.approx(0.6)
     assert best_cut(chance[:3], toxic[:3]) == 0.5
