@@ -7,8 +7,8 @@ of every column, which a reader can skip by its minimum and maximum.
 
 Equal texts take the metadata of the smallest document among them and stay in one shard as long as they fit there.
 Groups of equal texts with more than a twentieth of a shard's bytes, of which there can't be many, get their shards
-first; the curve then fills what room is left. Running sums are computed within small runs of the
-order, and the runs' totals place them, so no task has to hold more than a run.
+first; the curve then fills what room is left. Running sums are computed over distinct texts, within small runs of the
+order, and the runs' totals place them. Copies are numbered in runs, too, so no task has to hold more than a run.
 """
 
 from __future__ import annotations
@@ -116,25 +116,28 @@ def shard_documents(
     ends = F.array(*(F.lit(float(x)) for x in np.cumsum(room)[:-1])) if shards > 1 else F.array().cast("array<double>")
     # One row for each cell of the cube at most: 32,768.
     cells = groups.groupBy("_cell").agg(F.ceil(F.sum("_copies") / RUN_ROWS).alias("_runs"))
-    whole = group_bytes <= LARGE * share
-    part = F.when(whole, 0).otherwise(1 + F.pmod(F.xxhash64(id_col), F.ceil(F.col("_copies") / RUN_ROWS)))
-    placed = (
-        rows.drop("shard", "slot").join(groups.join(F.broadcast(cells), "_cell").join(F.broadcast(given), same, "left"), same)
-        .withColumn("_run", F.struct("_cell", F.pmod("_text", "_runs").alias("of_cell"), part.alias("part")))
-        .withColumn("_bytes", F.when(F.col("_own").isNull(), F.col("size")).otherwise(0))
+    dealt = (
+        groups.join(F.broadcast(cells), "_cell").join(F.broadcast(given), same, "left")
+        .withColumn("_run", F.struct("_cell", F.pmod("_text", "_runs").alias("of_cell")))
+        .withColumn("_bytes", F.when(F.col("_own").isNull(), group_bytes).otherwise(0))
     )
+    # Each text has one place on the curve, however many copies it has.
     before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = placed.groupBy("_run").agg(F.sum("_bytes").alias("n")).select("_run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_bytes_before"))
-    by_text = Window.partitionBy("_run").orderBy(*same)
-    by_row = Window.partitionBy("_run").orderBy(*same, id_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    middle = F.when(whole, F.sum("_bytes").over(by_text) - F.col("_bytes") * F.col("_copies") / 2).otherwise(F.sum("_bytes").over(by_row) - F.col("_bytes") / 2)
-    cut = placed.join(runs, "_run").withColumn("_at", F.col("_bytes_before") + middle).withColumn(
-        "shard", F.coalesce("_own", F.size(F.filter(ends, lambda end: end <= F.col("_at"))))
-    )
+    runs = dealt.groupBy("_run").agg(F.sum("_bytes").alias("n")).select("_run", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
+    begin = F.col("_before") + F.sum("_bytes").over(Window.partitionBy("_run").orderBy(*same)) - F.col("_bytes")
+    along = dealt.join(runs, "_run").select(*same, "_copies", "_run", "_own", begin.alias("_begin"))
+
+    # Copies stay together at the middle of their stretch; those that fit in no shard are spread over it.
+    spread = F.pmod(F.xxhash64(id_col), F.lit(1 << 20)) / (1 << 20)
+    at = F.col("_begin") + group_bytes * F.when(group_bytes <= LARGE * share, 0.5).otherwise(spread)
+    cut = rows.drop("shard", "slot").join(along, same).withColumns({
+        "shard": F.coalesce("_own", F.size(F.filter(ends, lambda end: end <= at))),
+        "_run": F.struct("_run", F.pmod(F.xxhash64(id_col), F.ceil(F.col("_copies") / RUN_ROWS)).alias("part")),
+    })
     in_shard = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
     firsts = cut.groupBy("shard", "_run").agg(F.count("*").alias("n")).select("shard", "_run", F.coalesce(F.sum("n").over(in_shard), F.lit(0)).alias("_first"))
     place = F.row_number().over(Window.partitionBy("shard", "_run").orderBy(*same, id_col)) - 1
-    work = ["_text", "_copies", "_cell", "_runs", "_own", "_run", "_bytes", "_bytes_before", "_at", "_first", "_place"]
+    work = ["_text", "_copies", "_own", "_run", "_begin", "_first", "_place"]
     return cut.withColumn("_place", place).join(firsts, ["shard", "_run"]).withColumn("slot", F.col("_place") + F.col("_first")).drop(*work)
 
 
