@@ -27,7 +27,7 @@ from ledgerlens.session import checkpointed_job
 
 REROLE, DELETE, INSERT, TRUNCATED = 1, 2, 5, 5
 SPACE = " \t\n\x0b\x0c\r"
-NO_EDITS = "struct<cost:bigint, pieces:array<struct<piece:bigint, audit:string>>>"
+EDITS = "struct<cost:bigint, pieces:array<struct<piece:bigint, audit:string>>>"
 
 #: The last role put out: none yet, system, user, assistant. A conversation may end with none or assistant.
 NONE, SYSTEM, USER, ASSISTANT = range(4)
@@ -149,7 +149,7 @@ def with_roles(turns: str, start: int, audit: str) -> str:
 def _chain():
     """Column function: a conversation's pieces in order, with their answers, to its cost and the edits of each piece."""
 
-    @F.arrow_udf(NO_EDITS)
+    @F.arrow_udf(EDITS)
     def of(conversations: pa.Array) -> pa.Array:
         out = []
         for pieces in conversations.to_pylist():

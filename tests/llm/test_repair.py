@@ -9,7 +9,6 @@ import time
 
 import pytest
 
-from ledgerlens.llm import repair
 from ledgerlens.llm.repair import ASSISTANT, NONE, _piece_answers, chained, cheapest_edits, repair_conversations, with_roles
 
 SCHEMA = "conv_id long, turn long, role string, text string, cost string"
@@ -105,7 +104,7 @@ def test_odd_rows(spark):
     assert [x.count() for x in repair_conversations(spark.createDataFrame([], SCHEMA))] == [0, 0]
 
 
-def test_a_long_conversation_is_repaired_in_pieces(spark, monkeypatch):
+def test_a_long_conversation_is_repaired_in_pieces(spark):
     rng = random.Random(4)
     roles = [rng.choice(["user", "assistant", "system", "tool"]) for _ in range(3000)]
     rows = [(7, k, role, f"text {k}{rng.choice(['.', '.', ''])}", None) for k, role in enumerate(roles)]
