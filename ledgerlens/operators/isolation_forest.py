@@ -6,9 +6,9 @@ Two layouts:
   and scored inside ``groupBy(keys).applyInPandas``. A series is one row per month, so a group
   is bounded by the calendar.
 - ``pooled_isolation_forest``: one forest over all rows. Each tree's training sample is the
-  ``sample_size`` rows with the smallest seeded hash for that tree. Candidates are cut to that
-  size inside every partition first, so the shuffle carries at most trees x sample_size rows per
-  partition; trees grow on executors, the fitted forest (at most trees x (2 * sample_size - 1)
+  ``sample_size`` rows with the smallest seeded hash for that tree. One hash limit, set from the
+  number of rows, leaves little more than that many rows for each tree before the shuffle, however
+  many partitions there are; trees grow on executors, the fitted forest (at most trees x (2 * sample_size - 1)
   nodes) is broadcast, and every row is scored in one ``mapInPandas`` pass.
 
 All randomness derives from the seed, the tree number and the row key, so results do not depend
@@ -326,45 +326,12 @@ def pooled_isolation_forest(
     staged_path = new_run_dir(spark, "pooled_forest_input")
     df.select(*keys, features).write.parquet(staged_path)
     df = spark.read.parquet(staged_path)
-    rows = df.select(*keys, features).withColumn(
-        "__h", F.array(*[F.xxhash64(F.lit(seed), F.lit(t), *keys) for t in range(n_trees)])
-    )
-    n_rows = rows.count()
+    n_rows = df.count()
     psi = min(max_samples, n_rows)
     if psi == 0:
         return df.select(*keys).withColumn("anomaly_raw", F.lit(None).cast("double")).withColumn(
             "anomaly_score", F.lit(None).cast("int")).withColumn("anomaly_flag", F.lit(None).cast("string")).limit(0)
 
-    def local_candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per partition, each tree's psi rows with the smallest hash, pruned batch by batch."""
-        best_h = np.zeros((n_trees, 0), dtype=np.int64)
-        best_f: list[list] = [[] for _ in range(n_trees)]
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            h = np.array(pdf["__h"].tolist(), dtype=np.int64).reshape(len(pdf), n_trees)
-            feats = pdf[features].tolist()
-            new_h = np.zeros((n_trees, 0), dtype=np.int64)
-            rows_h, rows_f = [], []
-            for t in range(n_trees):
-                cand_h = np.concatenate([best_h[t], h[:, t]]) if best_h.shape[1] else h[:, t]
-                cand_f = best_f[t] + feats
-                take = np.argsort(cand_h, kind="stable")[:psi]
-                rows_h.append(cand_h[take])
-                rows_f.append([cand_f[i] for i in take])
-            width = max(len(r) for r in rows_h)
-            new_h = np.stack([np.pad(r, (0, width - len(r))) for r in rows_h])
-            best_h, best_f = new_h, rows_f
-        if not best_f[0]:
-            return
-        out_t, out_h, out_f = [], [], []
-        for t in range(n_trees):
-            k = len(best_f[t])
-            out_t.extend([t] * k)
-            out_h.extend(best_h[t][:k].tolist())
-            out_f.extend(best_f[t])
-        yield pd.DataFrame({"tree": np.array(out_t, dtype=np.int32), "h": np.array(out_h, dtype=np.int64), "features": out_f})
-
     limit = depth_limit(psi)
     node_schema = "tree int, node int, feature int, cut double, left int, right int, size int, depth int"
 
@@ -381,8 +348,17 @@ def pooled_isolation_forest(
             "size": tree["size"].astype(np.int32), "depth": tree["depth"].astype(np.int32),
         })
 
-    cands = rows.mapInPandas(local_candidates, "tree int, h bigint, features array<double>")
-    nodes = cands.groupBy("tree").applyInPandas(grow, node_schema).toPandas()
+    hashed = df.select(F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree"), *keys, features).select(
+        "tree", F.xxhash64(F.lit(seed), "tree", *keys).alias("h"), features
+    )
+    # Ten deviations above the expected number: a tree practically never gets too few rows, and then the share doubles.
+    share = (psi + 10 * math.sqrt(psi)) / n_rows
+    while True:
+        drawn = hashed.where(F.col("h") <= min(int((share - 0.5) * 2.0**64), 2**63 - 1))
+        nodes = drawn.groupBy("tree").applyInPandas(grow, node_schema).toPandas()
+        if share >= 1 or (nodes.loc[nodes["node"] == 0, "size"] == psi).sum() == n_trees:
+            break
+        share *= 2
     forest = []
     for _, g in nodes.sort_values(["tree", "node"]).groupby("tree", sort=True):
         forest.append({k: g[k].to_numpy(dtype=(float if k == "cut" else np.int64)) for k in
