@@ -83,3 +83,40 @@ def url_host(url: Column | str) -> Column:
         F.locate("//", u) > 0,
         F.regexp_extract(u, r"^(.*?//[^/]*)", 1),
     ).otherwise(F.regexp_extract(u, r"^([^/]*)", 1))
+
+
+def _without_dot_segments(path: Column) -> Column:
+    """An absolute path with its '.' and '..' segments applied and removed."""
+    segments = F.split(path, "/")
+    up = lambda kept: F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+    kept = F.aggregate(
+        F.slice(segments, F.lit(2), F.size(segments)), F.array().cast("array<string>"),
+        lambda kept, s: F.when(s == "..", up(kept)).when(s == ".", kept).otherwise(F.array_append(kept, s)),
+    )
+    # A path that ends in a dot segment names a folder.
+    folder = F.when(F.element_at(segments, -1).isin(".", ".."), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    return F.when(path.startswith("/") & path.contains("/."), F.concat(F.lit("/"), F.array_join(F.concat(kept, folder), "/"))).otherwise(path)
+
+
+def absolute_url(url: Column | str, base: Column | str) -> Column:
+    """A link as found on the page at ``base``, made absolute by the rules of RFC 3986, section 5.2.
+
+    Links that are absolute already stay as they are, and so do all links of a page whose own URL is not absolute.
+    """
+    u, b = _col(url), _col(base)
+    part = lambda text, pattern: F.regexp_extract(text, f"(?s)^{pattern}", 1)
+    scheme = "[A-Za-z][A-Za-z0-9+.-]*:"
+    query, site, path = r"[^?#]*(\?[^#]*)", "(//[^/?#]*)", part(u, "(?://[^/?#]*)?([^?#]*)")
+    own_site = part(u, site)
+    base_site, base_path = part(b, scheme + site), part(b, scheme + "(?://[^/?#]*)?([^?#]*)")
+    beside = F.when((base_site != "") & (base_path == ""), F.lit("/")).otherwise(part(base_path, "(.*/)"))
+    whole_path = F.when((own_site != "") | path.startswith("/"), path).otherwise(F.concat(beside, path))
+    same_page = (own_site == "") & (path == "")
+    resolved = F.concat(
+        part(b, f"({scheme})"),
+        F.when(own_site != "", own_site).otherwise(base_site),
+        F.when(same_page, base_path).otherwise(_without_dot_segments(whole_path)),
+        F.when(same_page & (part(u, query) == ""), part(b, query)).otherwise(part(u, query)),
+        part(u, "[^#]*(#.*)"),
+    )
+    return F.when(u.rlike(f"^{scheme}") | b.isNull() | ~b.rlike(f"^{scheme}"), u).otherwise(resolved)

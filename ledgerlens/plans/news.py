@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.dates import parse_news_date
-from ledgerlens.functions.text import url_host
+from ledgerlens.functions.text import absolute_url, url_host
 from ledgerlens.operators.html_cards import CARD_SCHEMA, CardRules, cards_mapper
 from ledgerlens.sources.csv_files import write_csv
 from ledgerlens.sources.tables import Tables
@@ -100,6 +100,29 @@ def news_date_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return texts.select("date_text", parse_news_date("date_text").alias("report_month"))
 
 
+def build_article_catalogue(articles: DataFrame, news_pages: DataFrame) -> DataFrame:
+    """One row per article: equal absolute links are one article, and so are equal headlines without a link.
+
+    Headline and fraud type are those of the latest listing; ``report_month`` is the earliest month of its dates.
+    """
+    pages = news_pages.groupBy("page_id").agg(F.min("url").alias("page_url"))
+    listed = articles.join(pages, "page_id", "left").withColumn("link", F.when(F.col("url") != "", absolute_url("url", "page_url")))
+    latest = F.max_by(F.struct("headline", "fraud_type"), F.struct("scraped_at", -F.col("page_id"), -F.col("card_no")))
+    return (
+        listed.groupBy("link", F.when(F.col("link").isNull(), F.col("headline")).alias("unlinked"))
+        .agg(
+            latest.alias("latest"), F.min(parse_news_date("date")).alias("report_month"),
+            F.min("scraped_at").alias("first_listed"), F.max("scraped_at").alias("last_listed"), F.count("*").alias("listings"),
+        )
+        .select("link", "latest.headline", "latest.fraud_type", "report_month", "first_listed", "last_listed", "listings")
+    )
+
+
+def article_catalogue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct article with its first and last listing, so that fetching a page again adds no coverage."""
+    return build_article_catalogue(news_headline_scrape(spark, tables_dir), Tables(spark, tables_dir).news_pages)
+
+
 def scrape_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per listing host: pages, failed and empty pages, cards, skipped cards, missing links and dates."""
     t = Tables(spark, tables_dir)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal as D
 
+import pytest
+
 from ledgerlens.plans import findings
 
 
@@ -30,3 +32,45 @@ def test_monthly_news(spark):
     articles = spark.createDataFrame(said, "date string, fraud_type string")
     found = {r.report_month: tuple(r)[1:] for r in findings.monthly_news(articles, keywords).collect()}
     assert found == {date(2024, 5, 1): (6, 5, "card"), date(2024, 6, 1): (1, 0, None)}
+
+
+def test_news_anomaly_correlation(spark):
+    months = [date(2024, m, 1) for m in range(1, 6)]
+    keywords = spark.createDataFrame([("loan", 1, "loan app"), ("card", 2, "skim"), ("not_fraud", 3, "award")], "fraud_type string, priority int, keyword string")
+    # January has 2 loan and 1 card headlines, February 1 card, March only other news, April 1 loan and 1 card; May has no news at all.
+    said = [(1, "loan"), (1, "loan"), (1, "card"), (2, "card"), (3, "not_fraud"), (4, "loan"), (4, "card")]
+    articles = spark.createDataFrame([(f"2024-0{m}-05", kind) for m, kind in said] + [("no date", "loan")], "date string, fraud_type string")
+    flags = [("A", months[0], "ANOMALY"), ("A", months[1], "NORMAL"), ("A", months[2], "NORMAL"), ("A", months[4], "ANOMALY"), ("B", months[4], "ANOMALY"), ("C", months[0], "ANOMALY"), ("C", months[1], "NORMAL"), ("C", months[2], "ANOMALY"), ("C", months[3], "NORMAL")]
+    found = findings.build_news_anomaly_correlation(spark.createDataFrame(flags, "entity_code string, report_month date, anomaly_flag string"), articles, keywords).collect()
+    rows = {(r.entity_code, r.fraud_type): tuple(r)[2:] for r in found}
+    assert len(found) == len(rows) == 9
+    assert rows["A", "loan"] == (3, 1, 2.0, 0.0, pytest.approx(1.0))
+    assert rows["A", "card"] == (3, 1, 1.0, 0.5, pytest.approx(0.5))
+    assert rows["A", None] == (3, 1, 3.0, 0.5, pytest.approx(5 / 28**0.5))
+    assert rows["B", "loan"] == rows["B", None] == (0, 0, None, None, None)
+    assert rows["C", "card"] == (4, 2, 0.5, 1.0, pytest.approx(-1 / 3**0.5))
+    assert rows["C", None] == (4, 2, 1.5, 1.5, 0.0)
+
+
+def test_report_figure_check(spark):
+    jan = date(2024, 1, 1)
+    printed = spark.createDataFrame(
+        [
+            ("a.pdf", 1, {"Month": "January-2024", "Volume (Mn)": "1,10.0", "Value (Cr)": "n/a"}),
+            ("a.pdf", 2, {"Month": " january-2024 ", "Value (Cr)": "₹ 40"}),
+            ("a.pdf", 3, {"Month": "Total", "Volume (Mn)": "5"}),
+            ("a.pdf", 4, {"Month": "January-2024", "volume (mn)": "5"}),
+            ("a.pdf", 5, {"Month": "March-2024", "Volume (Mn)": "5"}),
+            ("b.pdf", 1, {"Month": "January-2024", "Volume (Mn)": None}),
+        ],
+        "path string, row_number int, record map<string,string>",
+    ).selectExpr("path", "1 page_number", "0 table_index", "row_number", "record")
+    listed = spark.createDataFrame([("a.pdf", "A")], "path string, entity_code string")
+    master = spark.createDataFrame([("A", jan, 100.0, 0.0)], "entity_code string, report_month date, volume_mn double, value_cr double")
+    found = {(r.path, r.row_number): tuple(r)[4:] for r in findings.build_report_figure_check(printed, listed, master).collect()}
+    assert found == {
+        ("a.pdf", 1): ("A", jan, 110.0, None, 100.0, 0.0, 10.0, None),
+        ("a.pdf", 2): ("A", jan, None, 40.0, 100.0, 0.0, None, None),
+        ("a.pdf", 5): ("A", date(2024, 3, 1), 5.0, None, None, None, None, None),
+        ("b.pdf", 1): (None, jan, None, None, None, None, None, None),
+    }

@@ -7,6 +7,7 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
     financial_year,
@@ -19,6 +20,7 @@ from ledgerlens.functions import (
     round_exact,
     round_half_even,
 )
+from ledgerlens.functions.text import absolute_url
 
 
 def _one(spark, col_fn, values, ddl):
@@ -80,3 +82,21 @@ def test_fiscal_calendar(spark):
     assert _one(spark, financial_year, days, "date") == ["FY2023-24", "FY2024-25", "FY2024-25", "FY2099-00"]
     assert _one(spark, fiscal_month, days, "date") == [12, 1, 9, 3]
     assert _one(spark, fiscal_quarter, days, "date") == [4, 1, 3, 1]
+
+
+def test_links_are_resolved_as_the_standard_lists_them(spark):
+    """The examples of RFC 3986, sections 5.4.1 and 5.4.2."""
+    base = "http://a/b/c/d;p?q"
+    expected = {
+        "g:h": "g:h", "g": "http://a/b/c/g", "./g": "http://a/b/c/g", "g/": "http://a/b/c/g/", "/g": "http://a/g", "//g": "http://g",
+        "?y": "http://a/b/c/d;p?y", "g?y": "http://a/b/c/g?y", "#s": "http://a/b/c/d;p?q#s", "g#s": "http://a/b/c/g#s",
+        "g?y#s": "http://a/b/c/g?y#s", ";x": "http://a/b/c/;x", "g;x": "http://a/b/c/g;x", "g;x?y#s": "http://a/b/c/g;x?y#s",
+        "": "http://a/b/c/d;p?q", ".": "http://a/b/c/", "./": "http://a/b/c/", "..": "http://a/b/", "../": "http://a/b/",
+        "../g": "http://a/b/g", "../..": "http://a/", "../../": "http://a/", "../../g": "http://a/g", "../../../g": "http://a/g",
+        "/./g": "http://a/g", "/../g": "http://a/g", "g.": "http://a/b/c/g.", ".g": "http://a/b/c/.g", "..g": "http://a/b/c/..g",
+        "./../g": "http://a/b/g", "./g/.": "http://a/b/c/g/", "g/./h": "http://a/b/c/g/h", "g/../h": "http://a/b/c/h",
+        "g;x=1/../y": "http://a/b/c/y", "g?y/./x": "http://a/b/c/g?y/./x", "g#s/../x": "http://a/b/c/g#s/../x",
+    }
+    assert dict(zip(expected, _one(spark, lambda c: absolute_url(c, F.lit(base)), list(expected), "string"))) == expected
+    assert _one(spark, lambda c: absolute_url(c, F.lit("http://a")), ["g", "//b/x/../y", None], "string") == ["http://a/g", "http://b/y", None]
+    assert _one(spark, lambda c: absolute_url(c, F.lit("no page")), ["g", "/g"], "string") == ["g", "/g"]

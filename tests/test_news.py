@@ -99,3 +99,28 @@ def test_classifier_default_for_null(spark):
     classify = news.fraud_classifier(_keywords(spark))
     df = spark.createDataFrame([(None,), ("SIM Swap ring behind phishing wave",)], "h string")
     assert [r.t for r in df.select(classify(F.col("h")).alias("t")).collect()] == ["not_fraud", "phishing"]
+
+
+def test_articles_listed_several_times_are_one(spark):
+    """The headlines are made up for the test."""
+    at = lambda day: dt.datetime(2024, 5, day)
+    pages = spark.createDataFrame([(1, "https://a.test/news/"), (2, "https://a.test/news/2/"), (3, None)], "page_id long, url string")
+    articles = spark.createDataFrame(
+        [
+            (1, 0, "Ring found", "2024-05-02", "/x", "phishing", at(3)),
+            (2, 1, "Ring found, later text", "2 hours ago", "../../x", "vishing", at(4)),
+            (2, 0, "Ring found, newest text", "2024-04-30", "https://a.test/x", "loan", at(4)),
+            (1, 1, "No link", "unknown", "", "not_fraud", at(3)),
+            (2, 2, "No link", "unknown", "", "not_fraud", at(9)),
+            (2, 3, "no link", "unknown", "", "not_fraud", at(4)),
+            (3, 0, "Page without address", "unknown", "/x", "not_fraud", at(4)),
+        ],
+        "page_id long, card_no int, headline string, date string, url string, fraud_type string, scraped_at timestamp_ntz",
+    )
+    found = {tuple(r) for r in news.build_article_catalogue(articles, pages).collect()}
+    assert found == {
+        ("https://a.test/x", "Ring found, newest text", "loan", dt.date(2024, 4, 1), at(3), at(4), 3),
+        (None, "No link", "not_fraud", None, at(3), at(9), 2),
+        (None, "no link", "not_fraud", None, at(4), at(4), 1),
+        ("/x", "Page without address", "not_fraud", None, at(4), at(4), 1),
+    }
