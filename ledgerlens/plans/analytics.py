@@ -9,6 +9,8 @@ Decimal measures stay decimal until the last step, so sums and means are exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,17 +46,24 @@ def system_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return measured.join(warehouse.build_payment_system_dimension(t.system_labels), "system_name")
 
 
-def stored_monthly_facts(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
-    """:func:`monthly_facts` from a stored warehouse."""
-    fact, dates = (warehouse.read_warehouse_table(spark, root, t, version) for t in ("fact_upi_monthly", "dim_date"))
+def _dated(spark: SparkSession, root: str, table: str, version: str | None, years: Sequence[str] | None) -> DataFrame:
+    """A stored fact with its calendar columns; date ids ascend with the months, so years are a few ranges of the files."""
+    fact, dates = (warehouse.read_warehouse_table(spark, root, t, version) for t in (table, "dim_date"))
+    if years is not None:
+        dates = dates.where(F.col("financial_year").isin(*years))
+        first, last = dates.agg(F.min("date_id"), F.max("date_id")).first()
+        fact = fact.where(F.col("date_id").between(F.lit(first), F.lit(last)))
     return fact.join(F.broadcast(dates), "date_id")
 
 
-def stored_system_facts(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
-    """:func:`system_facts` from a stored warehouse."""
-    tables = ("fact_payment_systems", "dim_date", "dim_payment_system")
-    fact, dates, systems = (warehouse.read_warehouse_table(spark, root, t, version) for t in tables)
-    return fact.join(F.broadcast(dates), "date_id").join(systems, "system_id")
+def stored_monthly_facts(spark: SparkSession, root: str, version: str | None = None, years: Sequence[str] | None = None) -> DataFrame:
+    """:func:`monthly_facts` from a stored warehouse, of all fiscal years or those named (such as 'FY2023-24')."""
+    return _dated(spark, root, "fact_upi_monthly", version, years)
+
+
+def stored_system_facts(spark: SparkSession, root: str, version: str | None = None, years: Sequence[str] | None = None) -> DataFrame:
+    """:func:`system_facts` from a stored warehouse, of all fiscal years or those named."""
+    return _dated(spark, root, "fact_payment_systems", version, years).join(warehouse.read_warehouse_table(spark, root, "dim_payment_system", version), "system_id")
 
 
 def _rank_desc_nulls_first(value: str, partition: list[str]) -> Column:

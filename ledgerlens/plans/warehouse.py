@@ -373,11 +373,18 @@ def build_warehouse(
 
 
 def stage_tables(spark: SparkSession, tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write each table once under ``folder`` and return readers of the written copies."""
+    """Write each table once under ``folder`` and return readers of the written copies.
+
+    The facts of a month are stored side by side, so that readers of some years skip the rest. A month of many rows is
+    spread over several files.
+    """
     staged = {}
     for name, df in tables.items():
         path = f"{folder}/{name}"
-        declared(name, df).write.mode("overwrite").parquet(path)
+        rows = declared(name, df)
+        if name not in DIMENSIONS:
+            rows = rows.hint("rebalance", "date_id").sortWithinPartitions("date_id")
+        rows.write.mode("overwrite").parquet(path)
         staged[name] = spark.read.parquet(path)
     return staged
 

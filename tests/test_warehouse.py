@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -143,3 +144,27 @@ def test_a_dimension_is_replaced_only_if_its_keys_stay(spark):
     with pytest.raises(ValueError, match="keys"):
         warehouse.load_dimension(spark, "dim_payment_system", systems("IMPS", "UPI", "NEFT"), root)
     assert warehouse.read_warehouse_table(spark, root, "dim_payment_system").count() == 3
+
+
+def test_years_are_read_from_their_part_of_the_files(spark):
+    root = tempfile.mkdtemp(prefix="wh-", dir="/tmp")
+    months = [dt.date(2020 + m // 12, m % 12 + 1, 1) for m in range(48)]
+    dates = warehouse.build_date_dimension(spark.createDataFrame([(m,) for m in months], "report_month date"))
+    ids = {r.report_month: r.date_id for r in dates.collect()}
+    rows = [(n, f"E{n % 500}", ids[months[n // 500]]) for n in range(500 * len(months))]
+    fact = spark.createDataFrame(rows, "id long, entity_code string, date_id int").repartition(8)
+    columns = [c.rsplit(" ", 1) for c in warehouse.RULES["fact_upi_monthly"].columns.split(", ")]
+    fact = fact.select(*(F.col(c) if c in fact.columns else F.lit(None).cast(kind).alias(c) for c, kind in columns))
+    warehouse.stage_tables(spark, {"dim_date": dates, "fact_upi_monthly": fact}, f"{root}/version=a")
+    warehouse._publish(spark, root, "a")
+
+    found = analytics.stored_monthly_facts(spark, root, years=["FY2021-22"])
+    assert {(r.financial_year, r.n) for r in found.groupBy("financial_year").agg(F.count("*").alias("n")).collect()} == {("FY2021-22", 6000)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date_id" in plan and "LessThanOrEqual(date_id" in plan
+    assert analytics.stored_monthly_facts(spark, root, years=["FY1999-00"]).count() == 0
+    # Every file holds its months in ascending order.
+    stored = warehouse.read_warehouse_table(spark, root, "fact_upi_monthly")
+    for path in stored.inputFiles():
+        inside = [r.date_id for r in spark.read.parquet(path).coalesce(1).select("date_id").collect()]
+        assert inside == sorted(inside)
