@@ -25,18 +25,34 @@ SOURCE_LABEL = "inc42"
 NOT_FRAUD = "not_fraud"
 
 
+# Keywords are looked up by so many first letters.
+FRAGMENT = 3
+
+
 def fraud_classifier(keywords: DataFrame, default: str = NOT_FRAUD):
     """Column function: the category of the smallest priority with a keyword in the lower-cased text.
 
     Keywords match as written, as plain substrings; a NULL text gets the default. The keyword table,
-    which people keep, is read whole and becomes one constant.
+    which people keep, is read whole and becomes one constant: an array of slots by the hash of a keyword's
+    first letters. A text is tested only against the slots of its own fragments, so its cost hardly grows
+    with the number of keywords.
     """
-    rows = keywords.select("priority", "fraud_type", "keyword").distinct().orderBy("priority", "fraud_type", "keyword")
-    rules = F.from_json(F.lit(json.dumps([r.asDict() for r in rows.collect()])), "array<struct<fraud_type:string, keyword:string>>")
+    order = ["priority", "fraud_type", "keyword"]
+    start = F.when(F.length("keyword") >= FRAGMENT, F.hash(F.substring("keyword", 1, FRAGMENT)))
+    rows = keywords.select(*order, start.alias("start")).distinct().orderBy(*order).collect()
+    slots, short = [[] for _ in rows] or [[]], []
+    for rank, row in enumerate(rows):
+        rule = {"rank": rank, "fraud_type": row.fraud_type, "keyword": row.keyword}
+        (short if row.start is None else slots[row.start % len(slots)]).append(rule)
+    kind = "array<struct<rank:int, fraud_type:string, keyword:string>>"
+    always, index = F.from_json(F.lit(json.dumps(short)), kind), F.from_json(F.lit(json.dumps(slots)), f"array<{kind}>")
 
     def classify(text: Column) -> Column:
-        matching = F.filter(rules, lambda rule: F.contains(F.lower(text), rule["keyword"]))
-        return F.coalesce(F.get(matching, 0)["fraud_type"], F.lit(default))
+        lowered = F.lower(text)
+        fragments = F.array_distinct(F.regexp_extract_all(lowered, F.lit(f"(?s)(?=(.{{{FRAGMENT}}}))"), F.lit(1)))
+        near = F.flatten(F.transform(fragments, lambda f: F.get(index, F.pmod(F.hash(f), F.lit(len(slots))))))
+        matching = F.filter(F.concat(always, near), lambda rule: F.contains(lowered, rule["keyword"]))
+        return F.coalesce(F.array_min(matching)["fraud_type"], F.lit(default))
 
     return classify
 

@@ -6,6 +6,7 @@ All pages and headlines below are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -124,3 +125,19 @@ def test_articles_listed_several_times_are_one(spark):
         (None, "no link", "not_fraud", None, at(4), at(4), 1),
         ("/x", "Page without address", "not_fraud", None, at(4), at(4), 1),
     }
+
+
+def test_many_keywords_match_as_if_tested_one_by_one(spark):
+    """Random letters stand in for keywords and headlines."""
+    rng = random.Random(5)
+    letters = lambda low, high: "".join(rng.choice("abcdé₹😀 ") for _ in range(rng.randint(low, high)))
+    rules = sorted({(rng.randint(1, 40), f"kind {rng.randrange(9)}", letters(4, 7)) for _ in range(3000)} | {(30, "short", "é₹"), (41, "shorter", "😀")})
+    texts = [letters(0, 40) for _ in range(400)] + ["", None, "ÉÉ₹", "x😀", "xyz"]
+    first = lambda text: next((kind for _, kind, word in rules if text is not None and word in text.lower()), news.NOT_FRAUD)
+    classify = news.fraud_classifier(spark.createDataFrame(rules, "priority int, fraud_type string, keyword string"))
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select("n", classify(F.col("text")).alias("kind")).collect()
+    found = {r.n: r.kind for r in rows}
+    assert [found[n] for n in range(len(texts))] == [first(t) for t in texts]
+    assert len(set(found.values())) > 5
+    none = news.fraud_classifier(spark.createDataFrame([], "priority int, fraud_type string, keyword string"))
+    assert {r[0] for r in spark.createDataFrame([("abc",), (None,)], "t string").select(none(F.col("t"))).collect()} == {news.NOT_FRAUD}
