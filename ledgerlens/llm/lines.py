@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.components import connected_components
@@ -47,24 +47,23 @@ def line_entries(edits: int):
     def of(texts: pa.Array) -> pa.Array:
         symbols, bounds = _code_points(texts)
         starts, lengths = bounds[:-1], np.diff(bounds)
-        line, begin, end, places, indexed = [], [], [], [], []
+        begin, end, places, indexed, fits = [], [], [], [], []
         for less in range(edits + 1):
             for nth in range(edits + 1):
                 at, size = _segments(lengths - less, nth, edits + 1)
                 # How far the segment may have moved: no more than the edits before it, or those after it, allow.
                 for moved in range(max(-nth, less - (edits - nth)), min(nth, less + (edits - nth)) + 1):
-                    rows = np.flatnonzero((at + moved >= 0) & (at + moved + size <= lengths) & (size > 0))
-                    line.append(rows)
-                    begin.append(starts[rows] + at[rows] + moved)
-                    end.append(begin[-1] + size[rows])
-                    places.append((lengths[rows] - less) * (edits + 1) + nth)
-                    indexed.append(np.full(len(rows), less == moved == 0))
-        line, begin, end, places, indexed = map(np.concatenate, (line, begin, end, places, indexed))
+                    fits.append((at + moved >= 0) & (at + moved + size <= lengths) & (size > 0))
+                    begin.append(starts + at + moved)
+                    end.append(begin[-1] + size)
+                    places.append((lengths - less) * (edits + 1) + nth)
+                    indexed.append(np.full(len(lengths), less == moved == 0))
+        fits = np.stack(fits, axis=1)
+        begin, end, places, indexed = (np.stack(x, axis=1)[fits] for x in (begin, end, places, indexed))
         content = span_hashes(symbols.astype(np.uint64), begin, end)
         bucket = mix(content ^ (places.astype(np.uint64) * BASE)).view(np.int64)
-        order = np.argsort(line, kind="stable")
-        ends = np.searchsorted(line[order], np.arange(len(texts) + 1)).astype(np.int32)
-        entries = pa.StructArray.from_arrays([pa.array(bucket[order]), pa.array(indexed[order])], ["bucket", "indexed"])
+        ends = np.concatenate([[0], np.cumsum(fits.sum(axis=1))]).astype(np.int32)
+        entries = pa.StructArray.from_arrays([pa.array(bucket), pa.array(indexed)], ["bucket", "indexed"])
         return pa.ListArray.from_arrays(pa.array(ends), entries)
 
     return of.asNondeterministic()
@@ -82,7 +81,8 @@ def parities():
         symbols = np.append(symbols.astype(np.uint64), np.uint64(0))
         single, double = (np.uint64(1) << (mix(x) >> np.uint64(58)) for x in (symbols * BASE, symbols * BASE + np.roll(symbols, -1)))
         double[bounds[1:] - 1] = 0
-        bits = [np.bitwise_xor.reduceat(x, bounds[:-1]).view(np.int64) for x in (single, double)]
+        # The character added at the end is a span of its own, which goes.
+        bits = [np.bitwise_xor.reduceat(x, bounds)[:-1].view(np.int64) for x in (single, double)]
         return pa.StructArray.from_arrays([pa.array(x) for x in bits], ["single", "double"])
 
     return of
@@ -161,10 +161,12 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
         entries.withColumns({"first": F.min(indexed_id).over(bucket), "low": F.min("id").over(bucket), "high": F.max("id").over(bucket)})
         .where("first is not null and low < high").drop("low", "high").distinct().checkpoint()
     )
-    shared = met.join(lines.select("id", parities()("line").alias("parity")), "id").checkpoint()
+    # Most lines meet no other; from here on, only the texts of those that do are moved.
+    known = lines.join(met.select("id").distinct(), "id").select("id", "line").checkpoint()
+    shared = met.join(known.select("id", parities()("line").alias("parity")), "id").checkpoint()
 
     def verified(pairs: DataFrame) -> DataFrame:
-        side = lambda name: lines.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
+        side = lambda name: known.select(F.col("id").alias(name), F.col("line").alias(f"{name}_line"))
         return pairs.join(side("b"), "b").join(side("a"), "a").where(_verified(edits)("a_line", "b_line")).select("a", "b").checkpoint()
 
     changed = lambda x, y, bits: F.bit_count(F.col(x)[bits].bitwiseXOR(F.col(y)[bits]))
@@ -186,6 +188,10 @@ def similar_lines(lines: DataFrame, edits: int = EDITS) -> DataFrame:
     return connected_components(links.unionByName(more))
 
 
+def _digest(line: str) -> Column:
+    return F.unhex(F.md5(line)).alias("digest")
+
+
 @checkpointed_job
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
     """Per document with lines that are not empty: the lines that repeat an earlier one.
@@ -198,18 +204,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     spark = docs.sparkSession
     own = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("nth", "line")).where("line <> ''")
-    own = own.withColumn("digest", F.unhex(F.md5("line")))
     # Ids are given once and kept in a table, as they depend on how rows are dealt to tasks.
     folder = new_run_dir(spark, "distinct_lines")
-    own.groupBy("digest").agg(F.first("line").alias("line")).withColumn("id", F.monotonically_increasing_id()).write.parquet(folder)
-    lines = spark.read.schema("digest binary, line string, id bigint").parquet(folder)
+    distinct = own.groupBy("line").agg(F.count("*").alias("copies"))
+    distinct.select(_digest("line"), "line", "copies", F.monotonically_increasing_id().alias("id")).write.parquet(folder)
+    lines = spark.read.schema("digest binary, line string, copies bigint, id bigint").parquet(folder)
     similar = similar_lines(lines.where(F.length("line") >= least_chars).select("id", "line"), edits)
-    groups = lines.select("digest", "id").join(similar.withColumnRenamed("node", "id"), "id", "left")
-    groups = groups.select("digest", F.coalesce("component", "id").alias("component"))
-    placed = own.select("doc", "nth", "digest").join(groups, "digest").select("component", F.struct("doc", "nth").alias("at"))
-    firsts = placed.groupBy("component").agg(F.min("at").alias("first"))
+    groups = lines.select("digest", "copies", "id").join(similar.withColumnRenamed("node", "id"), "id", "left")
+    # A line that stands once and is like no other repeats nothing.
+    groups = groups.where("copies > 1 or component is not null").select("digest", F.coalesce("component", "id").alias("component")).checkpoint()
+    # No digest is null; the inner join below would add this filter, and with it here both joins share one shuffle.
+    placed = own.select(F.struct("doc", "nth").alias("at"), _digest("line")).where("digest is not null")
+    firsts = placed.join(groups, "digest").groupBy("component").agg(F.min("at").alias("first"))
     return (
-        placed.join(firsts, "component").groupBy("at.doc")
+        placed.join(groups.join(firsts, "component"), "digest", "left").groupBy("at.doc")
         .agg(F.count("*").alias("lines"), F.sort_array(F.collect_list(F.when(F.col("at") > F.col("first"), F.col("at.nth")))).alias("repeated"))
         .withColumnRenamed("doc", id_col)
     )

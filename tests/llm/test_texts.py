@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import fingerprints as fp
 from ledgerlens.llm.licenses import NOTICES, licence_notices
-from ledgerlens.llm.lines import repeated_lines, similar_lines, within_edits, without_repeated_lines
+from ledgerlens.llm.lines import parities, repeated_lines, similar_lines, within_edits, without_repeated_lines
 from ledgerlens.llm.warc import DICTIONARY_MAGIC, read_warc, write_archive, write_warc
 from tests.llm.conftest import prose
 
@@ -61,6 +61,12 @@ def test_similar_lines_match_all_pairs(spark):
     assert [found.get(i, i) for i in range(len(lines))] == group
 
 
+def test_parities_do_not_depend_on_the_place_in_a_batch(spark):
+    lines = spark.createDataFrame([("one line of text",), ("another one",), ("one line of text",)], "line string").coalesce(1)
+    first, _, last = (r.parity for r in lines.select(parities()("line").alias("parity")).collect())
+    assert first == last
+
+
 def test_repeated_lines_go_and_the_first_stays(spark, odd_docs, no_docs):
     common = "a line that many of the documents share"
     docs = spark.createDataFrame([(2, f"{common}\nown words\n}}"), (1, f"first\n{common}!\n}}"), (3, f"{common}\n{common}"), (4, None)], "doc_id long, text string")
